@@ -50,8 +50,11 @@ def replace_partitions(
     # when it is expensive, so this pass reads the cached rows.
     written = {_as_date(r[0]) for r in rows.select(partition).distinct().collect()}
     before = _dates_with_rows(df.sparkSession, path, df.schema, partition, requested)
+    # An explicit task count keeps small builds spread over all cores (one writer per date
+    # would create every partition folder in one task); a heavy date is still split.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        rows.hint("rebalance", partition)
+        rows.hint("rebalance", tasks, partition)
         .sortWithinPartitions(partition, *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
