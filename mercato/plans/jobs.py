@@ -33,13 +33,13 @@ from mercato.sources.shop import Shop
 SILVER_TABLES = ("silver_orders", "silver_order_items", "silver_payments", "quarantine")
 
 
-def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES) -> None:
+def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES, dates=None) -> None:
     """Write Silver orders, items, payments and the Quarantine for every date of the range.
 
     The judged copies feed several writes, so they are persisted (memory and disk) for the
     duration of the step; a lost executor only recomputes its share from the landed data.
     """
-    dates = date_list(start, end)
+    dates = date_list(start, end) if dates is None else dates
     products = silver.silver_products(shop)
     judged_orders = silver.judge_orders(shop, start, end).persist(StorageLevel.MEMORY_AND_DISK)
     judged_items = silver.judge_order_items(shop, start, end, judged_orders, products).persist(
@@ -61,12 +61,13 @@ def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES) ->
             df.unpersist()
 
 
-def build_facts(wh: Warehouse, start, end) -> None:
-    """Write the fact partitions of the range from the written Silver tables."""
+def build_facts(wh: Warehouse, start, end, dates=None) -> None:
+    """Write the fact partitions of the range (or of `dates` in it) from the written Silver tables."""
     fact = gold.fact_order_items_from(wh.read("silver_order_items", start, end), wh.read("silver_orders", start, end))
     fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_partitions(fact, wh.path("fact_order_items"), date_list(start, end), SORT_KEYS["fact_order_items"])
+        requested = date_list(start, end) if dates is None else dates
+        replace_partitions(fact, wh.path("fact_order_items"), requested, SORT_KEYS["fact_order_items"])
     finally:
         fact.unpersist()
 
