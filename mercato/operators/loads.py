@@ -43,13 +43,13 @@ def current_load_rows(landed: DataFrame, shop_loads: DataFrame, start=None, end=
     """
     newest = current_loads(shop_loads, start, end)
     rows = in_range(landed, "_business_date", start, end)
-    return rows.join(F.broadcast(newest), ["_business_date", "_loaded_at"], "left_semi")
+    return rows.join(F.broadcast(newest), ["_business_date", "_loaded_at"], "left_semi").select(*landed.columns)
 
 
 def committed_rows(landed: DataFrame, shop_loads: DataFrame) -> DataFrame:
     """Landed rows of any committed load (any instant listed in the manifest)."""
     manifest = shop_loads.select("_business_date", "_loaded_at").distinct()
-    return landed.join(manifest, ["_business_date", "_loaded_at"], "left_semi")
+    return landed.join(manifest, ["_business_date", "_loaded_at"], "left_semi").select(*landed.columns)
 
 
 def newest_catalog_instant(catalog_loads: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def newest_catalog_instant(catalog_loads: DataFrame) -> DataFrame:
 
 def latest_snapshot(sheet: DataFrame, catalog_loads: DataFrame) -> DataFrame:
     """Rows of a catalog sheet at the newest committed file; older files are invisible."""
-    return sheet.join(F.broadcast(newest_catalog_instant(catalog_loads)), ["_loaded_at"], "left_semi")
+    newest = F.broadcast(newest_catalog_instant(catalog_loads))
+    return sheet.join(newest, ["_loaded_at"], "left_semi").select(*sheet.columns)
 
 
 def snapshot_at(sheet: DataFrame, loaded_at) -> DataFrame:

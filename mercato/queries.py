@@ -156,6 +156,30 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.backfill(shop, _warehouse(spark), fail_on_violations=False)
 
 
+def backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A whole-history backfill in yearly chunks that is halted after its first
+    chunk and started again with the same parameters; the resumed job skips the chunks
+    recorded as finished and its result equals an uninterrupted backfill."""
+    shop = read_shop(spark, folder)
+    wh = _warehouse(spark)
+
+    class Halt(RuntimeError):
+        pass
+
+    done = []
+
+    def halt_after_first(chunk_start, chunk_end):
+        done.append((chunk_start, chunk_end))
+        if len(done) == 1:
+            raise Halt(f"halted after {chunk_end}")
+
+    try:
+        jobs.backfill(shop, wh, chunk_days=366, on_chunk_done=halt_after_first, fail_on_violations=False)
+    except Halt:
+        pass
+    return jobs.backfill(shop, wh, chunk_days=366, resume=True, fail_on_violations=False)
+
+
 def build_assertions(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen assertions over tables built by a whole-history backfill."""
     shop = read_shop(spark, folder)
@@ -356,3 +380,25 @@ def latest_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_rate_by_date(_model(spark, folder))
+
+
+def purchase_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    from mercato.plans import features
+
+    m = _model(spark, folder)
+    return features.purchase_time_features(m, m.shop.shop_customers)
+
+
+def late_delivery_model(spark: SparkSession, folder: str, train_end: str = "2018-03-31") -> DataFrame:
+    """Train on orders up to `train_end`, keep the fitted model under the shared folder,
+    reload it and score the later labelled orders."""
+    from pyspark.ml import PipelineModel
+
+    from mercato.plans import features
+
+    m = _model(spark, folder)
+    feats = features.purchase_time_features(m, m.shop.shop_customers).persist()
+    fitted = features.train_late_delivery(feats, train_end)
+    path = fresh_dir(spark, "late-delivery-model")
+    fitted.write().save(path)
+    return features.score_late_delivery(PipelineModel.load(path), feats, train_end)
