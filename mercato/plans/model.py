@@ -44,17 +44,25 @@ class StarModel:
     def judged_payments(self) -> DataFrame:
         return silver.judge_payments(self.shop, self.start, self.end, self.judged_orders)
 
+    # Silver reads the winners-only path: one aggregate per key, lookups on winners only.
+
+    @cached_property
+    def order_winners(self) -> DataFrame:
+        return silver.order_winners(self.shop, self.start, self.end)
+
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return silver.silver_orders_from(self.judged_orders)
+        return silver.silver_orders_from(silver.valid_only(self.order_winners))
 
     @cached_property
     def silver_order_items(self) -> DataFrame:
-        return silver.silver_order_items_from(self.judged_items)
+        winners = silver.item_winners(self.shop, self.start, self.end, self.order_winners, self.products)
+        return silver.silver_order_items_from(silver.valid_only(winners))
 
     @cached_property
     def silver_payments(self) -> DataFrame:
-        return silver.silver_payments_from(self.judged_payments)
+        winners = silver.payment_winners(self.shop, self.start, self.end, self.order_winners)
+        return silver.silver_payments_from(silver.valid_only(winners))
 
     @cached_property
     def quarantine(self) -> DataFrame:

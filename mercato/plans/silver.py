@@ -472,3 +472,114 @@ def latest_row_per_key(shop: Shop) -> DataFrame:
         "_w.p.order_status",
         "_w.p.order_purchase_timestamp",
     )
+
+
+# --- winners only: the Silver path ----------------------------------------------------------
+#
+# Silver needs only each key's rank-1 copy. Ranking ignores the lookups (parent order,
+# catalog), so the winner is one ``min(struct(rank, row))`` aggregate over the key - it
+# combines map-side, so a hot key shrinks to one row per task before the shuffle - and the
+# lookups and remaining rules are applied to winners only. Rows with a NULL key part are
+# rejected whatever their rank, so they never reach this path.
+
+
+def _winners(rows: DataFrame, keys, valid: Column, tie_break, payload) -> DataFrame:
+    best = rows.groupBy(*keys).agg(
+        F.min(F.struct(rank_key(valid, tie_break).alias("r"), F.struct(*payload).alias("p"))).alias("_w")
+    )
+    return best.select(*keys, *[F.col(f"_w.p.{c}").alias(c) for c in payload])
+
+
+def _current(landed: DataFrame, shop_loads: DataFrame, start, end) -> DataFrame:
+    rows = current_load_rows(landed, shop_loads, start, end)
+    return rows.withColumnRenamed("_business_date", "business_date").withColumnRenamed("_loaded_at", "loaded_at")
+
+
+def order_winners(shop: Shop, start=None, end=None) -> DataFrame:
+    """The rank-1 copy of every (date, order id) with its reason (NULL when valid)."""
+    rows = _current(shop.landed_orders, shop.shop_loads, start, end).where(F.col("order_id").isNotNull())
+    rows = rows.withColumns(
+        {
+            "purchased_at": parse_timestamp("order_purchase_timestamp"),
+            "estimated_delivery_at": parse_timestamp("order_estimated_delivery_date"),
+            "delivered_at": parse_timestamp("order_delivered_customer_date"),
+        }
+    )
+    status = F.col("order_status")
+    known = status.isin(*C.KNOWN_ORDER_STATUSES)
+    valid = F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & known
+    payload = ["customer_id", "order_status", "purchased_at", "estimated_delivery_at", "delivered_at", "loaded_at"]
+    w = _winners(rows, ORDER_KEY, valid, ORDER_TIE_BREAK, payload)
+    reason = first_failure(
+        [
+            (F.col("customer_id").isNull(), "missing customer_id"),
+            (F.col("purchased_at").isNull(), "invalid order_purchase_timestamp"),
+            (F.col("order_status").isNull(), "missing order_status"),
+            (~F.col("order_status").isin(*C.KNOWN_ORDER_STATUSES), "unknown order_status"),
+        ]
+    )
+    return w.withColumn(FIRST_REASON, reason)
+
+
+def _winner_parents(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        "business_date", "order_id", F.lit(True).alias("_has_parent"), F.col(FIRST_REASON).alias("_parent_reason")
+    )
+
+
+def item_winners(shop: Shop, start=None, end=None, orders: DataFrame | None = None, products: DataFrame | None = None):
+    """The rank-1 copy of every (date, order id, item number) with its reason."""
+    orders = order_winners(shop, start, end) if orders is None else orders
+    products = silver_products(shop) if products is None else products
+    rows = _current(shop.landed_order_items, shop.shop_loads, start, end).withColumns(
+        {
+            "item_number": parse_int("order_item_id"),
+            "price_amount": parse_money("price"),
+            "freight_amount": parse_money("freight_value"),
+        }
+    )
+    rows = rows.where(F.col("order_id").isNotNull() & F.col("item_number").isNotNull())
+    price, freight = F.col("price_amount"), F.col("freight_amount")
+    valid = F.col("product_id").isNotNull() & (price >= 0) & (freight >= 0)
+    payload = ["order_item_id", "product_id", "seller_id", "price_amount", "freight_amount", "loaded_at"]
+    w = _winners(rows, ORDER_ITEM_KEY, valid, ORDER_ITEM_TIE_BREAK, payload)
+    w = w.join(_winner_parents(orders), ["business_date", "order_id"], "left")
+    w = w.join(products.select("product_id", F.lit(True).alias("_known_product")), "product_id", "left")
+    reason = first_failure(
+        _parent_rules()
+        + [
+            (F.col("product_id").isNull(), "missing product_id"),
+            (F.col("_known_product").isNull(), "unknown product"),
+            (price.isNull(), "invalid price"),
+            (price < 0, "negative price"),
+            (freight.isNull(), "invalid freight_value"),
+            (freight < 0, "negative freight_value"),
+        ]
+    )
+    return w.withColumn(FIRST_REASON, reason)
+
+
+def payment_winners(shop: Shop, start=None, end=None, orders: DataFrame | None = None) -> DataFrame:
+    """The rank-1 copy of every (date, order id, payment sequence) with its reason."""
+    orders = order_winners(shop, start, end) if orders is None else orders
+    rows = _current(shop.landed_payments, shop.shop_loads, start, end).withColumns(
+        {
+            "sequence_number": parse_int("payment_sequential"),
+            "installments": parse_int("payment_installments"),
+            "amount": parse_money("payment_value"),
+        }
+    )
+    rows = rows.where(F.col("order_id").isNotNull() & F.col("sequence_number").isNotNull())
+    amount = F.col("amount")
+    payload = ["payment_sequential", "payment_type", "installments", "amount", "loaded_at"]
+    w = _winners(rows, PAYMENT_KEY, amount >= 0, PAYMENT_TIE_BREAK, payload)
+    w = w.join(_winner_parents(orders), ["business_date", "order_id"], "left")
+    reason = first_failure(
+        _parent_rules() + [(amount.isNull(), "invalid payment_value"), (amount < 0, "negative payment_value")]
+    )
+    return w.withColumn(FIRST_REASON, reason)
+
+
+def valid_only(winners: DataFrame) -> DataFrame:
+    """Winners without a reason; the same column set the judged copies give."""
+    return winners.where(F.col(FIRST_REASON).isNull()).withColumn(IS_WINNER, F.lit(True))
