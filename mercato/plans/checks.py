@@ -110,11 +110,15 @@ def range_total(report: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def reconcile_revenue(shop: Shop, report: DataFrame, quarantine: DataFrame, start=None, end=None) -> DataFrame:
-    """One row comparing source and Gold Revenue exactly, with the quarantined row count."""
+    """One row comparing source and Gold Revenue exactly, with the quarantined row count.
+
+    `quarantine` may be the expanded table or pointer counts with a ``_n`` column.
+    """
     src = source_revenue(shop, start, end)
     gold_total = range_total(report, start, end).select(F.col("revenue").alias("gold_revenue"))
+    weight = F.col("_n") if "_n" in quarantine.columns else F.lit(1)
     rejected = in_range(quarantine, "business_date", start, end).agg(
-        F.count(F.lit(1)).cast("long").alias("quarantined_rows")
+        F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("quarantined_rows")
     )
     return (
         src.crossJoin(gold_total)
@@ -165,7 +169,7 @@ def row_conservation(shop: Shop, model: StarModel, start=None, end=None) -> Data
             for entity, _, table in ENTITY_TABLES
         ]
     )
-    rejected = model.quarantine.groupBy("business_date", "entity").agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    rejected = model.quarantine_counts.groupBy("business_date", "entity").agg(F.sum("_n").alias("quarantined_rows"))
     out = (
         entities.join(landed, ["business_date", "entity"], "left")
         .join(silver_counts, ["business_date", "entity"], "left")
@@ -294,8 +298,8 @@ def quarantine_summary(shop: Shop, model: StarModel, start=None, end=None) -> Da
             for entity, table, _ in ENTITY_TABLES
         ]
     )
-    counts = model.quarantine.groupBy("business_date", "entity", "failure_reason").agg(
-        F.count(F.lit(1)).alias("rows")
+    counts = model.quarantine_counts.groupBy("business_date", "entity", "failure_reason").agg(
+        F.sum("_n").alias("rows")
     )
     out = counts.join(landed, ["business_date", "entity"], "left")
     return out.select(

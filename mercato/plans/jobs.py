@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato import contracts as C
+from mercato.operators.copies import expand_copies
 from mercato.operators.quality import raise_on_violations
 from mercato.operators.sinks import append_rows, date_list, rebuild_table, replace_partitions
 from mercato.plans import checks, gold, silver
@@ -36,28 +37,28 @@ SILVER_TABLES = ("silver_orders", "silver_order_items", "silver_payments", "quar
 def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES, dates=None) -> None:
     """Write Silver orders, items, payments and the Quarantine for every date of the range.
 
-    The judged copies feed several writes, so they are persisted (memory and disk) for the
-    duration of the step; a lost executor only recomputes its share from the landed data.
+    All four tables derive from the per-key winners, which are persisted (memory and disk)
+    for the duration of the step; a lost executor only recomputes its share from the
+    landed data.
     """
     dates = date_list(start, end) if dates is None else dates
     products = silver.silver_products(shop)
-    judged_orders = silver.judge_orders(shop, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-    judged_items = silver.judge_order_items(shop, start, end, judged_orders, products).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    judged_payments = silver.judge_payments(shop, start, end, judged_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    orders = silver.order_winners(shop, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    items = silver.item_winners(shop, start, end, orders, products).persist(StorageLevel.MEMORY_AND_DISK)
+    payments = silver.payment_winners(shop, start, end, orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {
-            "silver_orders": silver.silver_orders_from(judged_orders),
-            "silver_order_items": silver.silver_order_items_from(judged_items),
-            "silver_payments": silver.silver_payments_from(judged_payments),
-            "quarantine": silver.quarantine_from(judged_orders, judged_items, judged_payments),
+            "silver_orders": lambda: silver.silver_orders_from(silver.valid_only(orders)),
+            "silver_order_items": lambda: silver.silver_order_items_from(silver.valid_only(items)),
+            "silver_payments": lambda: silver.silver_payments_from(silver.valid_only(payments)),
+            "quarantine": lambda: expand_copies(
+                silver.quarantine_counts_from_winners(shop, start, end, orders, items, payments), "_n"
+            ).select(*silver.QUARANTINE_COLUMNS),
         }
         for table in tables:
-            df = outputs[table]
-            replace_partitions(df, wh.path(table), dates, SORT_KEYS[table])
+            replace_partitions(outputs[table](), wh.path(table), dates, SORT_KEYS[table])
     finally:
-        for df in (judged_orders, judged_items, judged_payments):
+        for df in (orders, items, payments):
             df.unpersist()
 
 

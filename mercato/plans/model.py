@@ -54,19 +54,34 @@ class StarModel:
     def silver_orders(self) -> DataFrame:
         return silver.silver_orders_from(silver.valid_only(self.order_winners))
 
+    @cached_property
+    def item_winners(self) -> DataFrame:
+        return silver.item_winners(self.shop, self.start, self.end, self.order_winners, self.products)
+
+    @cached_property
+    def payment_winners(self) -> DataFrame:
+        return silver.payment_winners(self.shop, self.start, self.end, self.order_winners)
+
     @cached_property
     def silver_order_items(self) -> DataFrame:
-        winners = silver.item_winners(self.shop, self.start, self.end, self.order_winners, self.products)
-        return silver.silver_order_items_from(silver.valid_only(winners))
+        return silver.silver_order_items_from(silver.valid_only(self.item_winners))
 
     @cached_property
     def silver_payments(self) -> DataFrame:
-        winners = silver.payment_winners(self.shop, self.start, self.end, self.order_winners)
-        return silver.silver_payments_from(silver.valid_only(winners))
+        return silver.silver_payments_from(silver.valid_only(self.payment_winners))
+
+    @cached_property
+    def quarantine_counts(self) -> DataFrame:
+        """Quarantine pointers with their multiplicity ``_n`` (not expanded)."""
+        return silver.quarantine_counts_from_winners(
+            self.shop, self.start, self.end, self.order_winners, self.item_winners, self.payment_winners
+        )
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return silver.quarantine_from(self.judged_orders, self.judged_items, self.judged_payments)
+        from mercato.operators.copies import expand_copies
+
+        return expand_copies(self.quarantine_counts, "_n").select(*silver.QUARANTINE_COLUMNS)
 
     @cached_property
     def dim_product(self) -> DataFrame:

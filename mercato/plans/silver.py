@@ -583,3 +583,70 @@ def payment_winners(shop: Shop, start=None, end=None, orders: DataFrame | None =
 def valid_only(winners: DataFrame) -> DataFrame:
     """Winners without a reason; the same column set the judged copies give."""
     return winners.where(F.col(FIRST_REASON).isNull()).withColumn(IS_WINNER, F.lit(True))
+
+
+# --- Quarantine from winners ---------------------------------------------------------------
+#
+# Every rejected row is either (a) a row whose key is missing or unparseable (rejected
+# whatever its rank), (b) a copy that lost to its key's winner (a duplicate), or (c) a
+# winner with a reason. (a) and (b) only need row counts per key and raw text; the
+# winner's raw text tells which group holds the one copy that won. So the Quarantine
+# shares the winner aggregates with Silver and never ranks rows one by one.
+
+
+def _entity_rejects(rows: DataFrame, winners: DataFrame, entity: str, key, raw: str | None, pre_rules, repeat: str):
+    """Quarantine pointer counts (business_date, entity, record_key, failure_reason, loaded_at, _n)."""
+    pre = first_failure(pre_rules)
+    pointer = (
+        F.coalesce(F.col("order_id"), F.lit("(missing)")) if raw is None else record_key("order_id", raw)
+    )
+    raw_cols = [raw] if raw else []
+    counted = rows.groupBy("business_date", *key[1:], *raw_cols, "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.withColumn("_pre", pre)
+    missing = counted.where(F.col("_pre").isNotNull()).select(
+        "business_date", pointer.alias("record_key"), F.col("_pre").alias("failure_reason"), "loaded_at", "_n"
+    )
+    won = winners.select(*key, *[F.col(c).alias(f"_won_{c}") for c in raw_cols], F.lit(True).alias("_has_winner"))
+    keyed = counted.where(F.col("_pre").isNull()).join(won, list(key), "left")
+    is_winner_text = F.lit(True) if raw is None else F.col(raw).eqNullSafe(F.col(f"_won_{raw}"))
+    winner_copy = F.when(F.col("_has_winner") & is_winner_text, F.lit(1)).otherwise(F.lit(0))
+    repeats = keyed.select(
+        "business_date", pointer.alias("record_key"), F.lit(repeat).alias("failure_reason"), "loaded_at",
+        (F.col("_n") - winner_copy).alias("_n"),
+    ).where(F.col("_n") > 0)
+    first = winners.where(F.col(FIRST_REASON).isNotNull()).select(
+        "business_date", pointer.alias("record_key"), F.col(FIRST_REASON).alias("failure_reason"), "loaded_at",
+        F.lit(1).cast("long").alias("_n"),
+    )
+    return missing.unionByName(repeats).unionByName(first).withColumn("entity", F.lit(entity))
+
+
+def quarantine_counts_from_winners(
+    shop: Shop, start, end, orders: DataFrame, items: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Quarantine pointers with multiplicity ``_n``, built from the Silver winners."""
+    o = _current(shop.landed_orders, shop.shop_loads, start, end).select("business_date", "order_id", "loaded_at")
+    i = _current(shop.landed_order_items, shop.shop_loads, start, end).select(
+        "business_date", "order_id", "order_item_id", parse_int("order_item_id").alias("item_number"), "loaded_at"
+    )
+    p = _current(shop.landed_payments, shop.shop_loads, start, end).select(
+        "business_date", "order_id", "payment_sequential",
+        parse_int("payment_sequential").alias("sequence_number"), "loaded_at",
+    )
+    missing_id = (F.col("order_id").isNull(), "missing order_id")
+    rejects = (
+        _entity_rejects(o, orders, "order", ORDER_KEY, None, [missing_id], "duplicate order_id")
+        .unionByName(
+            _entity_rejects(
+                i, items, "order_item", ORDER_ITEM_KEY, "order_item_id",
+                [missing_id, (F.col("item_number").isNull(), "invalid order_item_id")], "duplicate order item",
+            )
+        )
+        .unionByName(
+            _entity_rejects(
+                p, payments, "payment", PAYMENT_KEY, "payment_sequential",
+                [missing_id, (F.col("sequence_number").isNull(), "invalid payment_sequential")], "duplicate payment",
+            )
+        )
+    )
+    return rejects.groupBy(*QUARANTINE_COLUMNS).agg(F.sum("_n").alias("_n"))

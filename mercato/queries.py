@@ -196,7 +196,7 @@ def load_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return checks.reconcile_revenue(m.shop, m.daily_revenue_by_category, m.quarantine)
+    return checks.reconcile_revenue(m.shop, m.daily_revenue_by_category, m.quarantine_counts)
 
 
 def rerun_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
