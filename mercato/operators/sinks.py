@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,21 +47,25 @@ def replace_partitions(
     """
     requested = sorted({_as_date(d) for d in dates})
     rows = df.where(F.col(partition).isin(*requested)) if requested else df.limit(0)
-    # The dates that will hold rows (at most one per requested date). Callers persist `df`
-    # when it is expensive, so this pass reads the cached rows.
-    written = {_as_date(r[0]) for r in rows.select(partition).distinct().collect()}
-    before = _dates_with_rows(df.sparkSession, path, df.schema, partition, requested)
-    # An explicit task count keeps small builds spread over all cores (one writer per date
-    # would create every partition folder in one task); a heavy date is still split.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (
-        rows.hint("rebalance", tasks, partition)
-        .sortWithinPartitions(partition, *sort_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    # The output is cached (memory and disk) so that finding its dates and writing it do
+    # not evaluate the plan twice; a lost executor recomputes only its share.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        written = {_as_date(r[0]) for r in rows.select(partition).distinct().collect()}
+        before = _dates_with_rows(df.sparkSession, path, df.schema, partition, requested)
+        # An explicit task count keeps small builds spread over all cores (one writer per
+        # date would create every partition folder in one task); a heavy date is still split.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        (
+            rows.hint("rebalance", tasks, partition)
+            .sortWithinPartitions(partition, *sort_by)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(path)
+        )
+    finally:
+        rows.unpersist()
     spark = df.sparkSession
     # Dates that held rows before and produced none now keep their old files after a
     # dynamic overwrite; they are the ones to clear.

@@ -86,6 +86,30 @@ def report(wh: Warehouse, start=None, end=None) -> DataFrame:
     return gold.daily_revenue_by_category_from(wh.read("fact_order_items"), wh.read("dim_product"), start, end)
 
 
+def publish_report_view(wh: Warehouse, name: str = "daily_revenue_by_category") -> None:
+    """Publish the report as a SQL view over the written fact and product dimension.
+
+    The view keeps its SQL text and is resolved again on every read, so it always sees the
+    newest fact partitions and the current catalog (a dimension rebuild restates old
+    dates without touching the fact).
+    """
+    fact, dim = wh.path("fact_order_items"), wh.path("dim_product")
+    wh.spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        SELECT f.business_date AS business_date,
+               coalesce(nullif(d.product_category, ''), '{C.UNCATEGORIZED}') AS product_category,
+               CAST(sum(f.price) AS DECIMAL(28,2)) AS revenue,
+               count(DISTINCT f.order_id) AS order_count,
+               count(1) AS order_item_count
+        FROM parquet.`{fact}` f
+        LEFT JOIN parquet.`{dim}` d ON d.product_id = f.product_id
+        WHERE f.counts_as_revenue
+        GROUP BY f.business_date, coalesce(nullif(d.product_category, ''), '{C.UNCATEGORIZED}')
+        """
+    )
+
+
 def assertions(wh: Warehouse) -> DataFrame:
     """The sixteen assertions over the whole written tables."""
     return checks.build_assertions(

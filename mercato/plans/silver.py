@@ -7,9 +7,15 @@ first rule it fails. Rank-1 rows without a reason are Silver; every other row go
 Quarantine with exactly one reason, so per date and entity
 landed rows = Silver rows + Quarantine rows.
 
-Internally rows are handled as *judged copies*: identical landed rows collapsed with a
-``copies`` count, the key's winner marked, and two reasons per distinct row - the one its
-rank-1 copy gets and the one every further copy gets. See ``mercato.operators.copies``.
+Two derivations share these rules:
+
+* Silver and the Quarantine read *winners*: one ``min(struct)`` aggregate per key picks the
+  rank-1 copy (partial aggregation, so a hot key never gathers in one task), lookups and
+  the remaining rules apply to winners only, and rejected copies are counted per key and
+  raw text (see the end of this module).
+* The audit relations (``*_checked``) number every row exactly, from *judged copies*:
+  identical rows collapsed with a ``copies`` count, each key's winner marked, and numbers
+  assigned by a window over the distinct copies. See ``mercato.operators.copies``.
 """
 
 from __future__ import annotations
@@ -24,7 +30,6 @@ from mercato.operators.copies import (
     IS_WINNER,
     RANK,
     collapse_copies,
-    expand_copies,
     mark_winners,
     number_copies,
     rank_key,
@@ -310,39 +315,9 @@ def silver_payments_from(judged_payments: DataFrame) -> DataFrame:
     )
 
 
-def _rejects(judged: DataFrame, entity: str, key: Column) -> DataFrame:
-    """Rejected copies of one entity as (pointer, reason, count) before expansion."""
-    winner = F.when(F.col(IS_WINNER), F.lit(1)).otherwise(F.lit(0))
-    first = judged.where(F.col(IS_WINNER) & F.col(FIRST_REASON).isNotNull()).select(
-        "business_date", key.alias("record_key"), F.col(FIRST_REASON).alias("failure_reason"), "loaded_at",
-        F.lit(1).cast("long").alias("_n"),
-    )
-    repeats = judged.select(
-        "business_date", key.alias("record_key"), F.col(REPEAT_REASON).alias("failure_reason"), "loaded_at",
-        (F.col(COPIES) - winner).cast("long").alias("_n"),
-    ).where(F.col("_n") > 0)
-    return first.unionByName(repeats).withColumn("entity", F.lit(entity))
-
-
 QUARANTINE_COLUMNS = ("business_date", "entity", "record_key", "failure_reason", "loaded_at")
 
 
-def quarantine_counts(judged_orders: DataFrame, judged_items: DataFrame, judged_payments: DataFrame) -> DataFrame:
-    """Quarantine rows collapsed with their multiplicity ``_n`` (identical pointers summed)."""
-    rejects = (
-        _rejects(judged_orders, "order", F.coalesce(F.col("order_id"), F.lit("(missing)")))
-        .unionByName(_rejects(judged_items, "order_item", record_key("order_id", "order_item_id")))
-        .unionByName(_rejects(judged_payments, "payment", record_key("order_id", "payment_sequential")))
-    )
-    return rejects.groupBy(*QUARANTINE_COLUMNS).agg(F.sum("_n").alias("_n"))
-
-
-def quarantine_from(judged_orders: DataFrame, judged_items: DataFrame, judged_payments: DataFrame) -> DataFrame:
-    """Every rejected row with one reason and a pointer back to the landed row; repeats kept."""
-    counts = quarantine_counts(judged_orders, judged_items, judged_payments)
-    return expand_copies(counts, "_n").select(*QUARANTINE_COLUMNS)
-
-
 # --- catalog -----------------------------------------------------------------------------
 
 

@@ -119,3 +119,21 @@ def test_streamed_commits_keep_the_report_current(spark, scratch):
 
 def test_history_bounds(spark):
     assert jobs.history_bounds(standard().shop(spark)) == (D, dt.date(2017, 11, 25))
+
+
+def test_published_view_restates_after_a_catalog_rebuild(spark, scratch):
+    mini = standard()
+    wh = Warehouse(spark, scratch)
+    jobs.backfill(mini.shop(spark), wh, D, D2)
+    jobs.publish_report_view(wh, "report_view_test")
+    before = {r.product_category for r in spark.table("report_view_test").where(F.col("business_date") == D).collect()}
+    assert before == {"Uncategorized", "pc_gamer", "toys"}
+    mini.products = [p for p in mini.products if p[0] != "p3"]
+    jobs.build_dimensions(mini.shop(spark), wh)
+    after = {
+        (r.product_category, r.revenue)
+        for r in spark.table("report_view_test").where(F.col("business_date") == D).collect()
+    }
+    from decimal import Decimal
+
+    assert after == {("Uncategorized", Decimal("70.00")), ("toys", Decimal("100.00"))}
