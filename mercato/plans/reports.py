@@ -228,7 +228,8 @@ def delivery_time_by_state(model: StarModel, customers: DataFrame) -> DataFrame:
     """Delivery speed and late share per customer state."""
     o = model.silver_orders.where(F.col("purchased_at").isNotNull() & F.col("delivered_at").isNotNull())
     o = o.join(_customers(customers), "customer_id", "left")
-    seconds = F.unix_timestamp("delivered_at") - F.unix_timestamp("purchased_at")
+    # Zone-less times: the difference is taken on the wall clock, never through a time zone.
+    seconds = F.timestamp_diff("SECOND", F.col("purchased_at"), F.col("delivered_at"))
     late = F.datediff(F.to_date("delivered_at"), F.to_date("estimated_delivery_at")) > 0
     return o.groupBy(normalise_state("customer_state").alias("customer_state")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
