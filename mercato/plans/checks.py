@@ -120,11 +120,20 @@ def reconcile_revenue(shop: Shop, report: DataFrame, quarantine: DataFrame, star
     rejected = in_range(quarantine, "business_date", start, end).agg(
         F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("quarantined_rows")
     )
-    return (
-        src.crossJoin(gold_total)
-        .crossJoin(rejected)
-        .withColumn("matches", F.col("source_revenue") == F.col("gold_revenue"))
+    money, count = "decimal(28,2)", "long"
+    columns = {"source_revenue": money, "gold_revenue": money, "quarantined_rows": count}
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()])
+
+    parts = padded(src).unionByName(padded(gold_total)).unionByName(padded(rejected))
+    # Three one-row totals stacked and folded into one row.
+    one = parts.agg(
+        F.max("source_revenue").alias("source_revenue"),
+        F.max("gold_revenue").alias("gold_revenue"),
+        F.max("quarantined_rows").alias("quarantined_rows"),
     )
+    return one.withColumn("matches", F.col("source_revenue") == F.col("gold_revenue"))
 
 
 def rerun_fingerprint(report: DataFrame, start=None, end=None) -> DataFrame:
@@ -148,9 +157,7 @@ def rerun_fingerprint(report: DataFrame, start=None, end=None) -> DataFrame:
 def row_conservation(shop: Shop, model: StarModel, start=None, end=None) -> DataFrame:
     """Per committed date and entity: landed current-load rows = Silver rows + Quarantine rows."""
     dates = current_loads(shop.shop_loads, start, end).select(F.col("_business_date").alias("business_date"))
-    entities = dates.crossJoin(
-        shop.shop_loads.sparkSession.createDataFrame([(e,) for e, _, _ in ENTITY_TABLES], "entity string")
-    )
+    entities = _union([dates.withColumn("entity", F.lit(entity)) for entity, _, _ in ENTITY_TABLES])
     landed = _union(
         [
             current_load_rows(getattr(shop, table), shop.shop_loads, start, end)

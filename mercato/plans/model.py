@@ -1,9 +1,9 @@
 """The whole star schema for a date range as lazy DataFrames, with nothing written.
 
 Reports and checks that only read build on this: Catalyst sees one plan from the landed
-tables to the result, prunes columns and pushes the date range into every scan, and
-reuses the shuffles that several branches share (the judged orders feed Silver orders,
-the item and payment parent checks, and the Quarantine).
+tables to the result, prunes columns and pushes the date range into every scan. Silver and
+the Quarantine come from the per-key winners (the order winners also serve the item and
+payment parent checks); the judged copies serve only the exact-occurrence audit outputs.
 """
 
 from __future__ import annotations

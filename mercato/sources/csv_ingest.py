@@ -1,4 +1,4 @@
-"""Typed ingest of quoted CSV exports of the shop's reference tables.
+"""Typed ingest of quoted CSV exports of the shop's customer, seller and review tables.
 
 Each source file must exist and start with exactly its contract's header, in order and
 case (a UTF-8 byte-order mark is ignored). All files are checked before anything is
