@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -55,8 +56,15 @@ def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES, da
                 silver.quarantine_counts_from_winners(shop, start, end, orders, items, payments), "_n"
             ).select(*silver.QUARANTINE_COLUMNS),
         }
-        for table in tables:
-            replace_partitions(outputs[table](), wh.path(table), dates, SORT_KEYS[table])
+        # The tables are independent writes over the same persisted winners, so they are
+        # submitted as concurrent Spark jobs; the scheduler shares the executors among them.
+        with ThreadPoolExecutor(max_workers=max(len(tables), 1)) as pool:
+            futures = [
+                pool.submit(replace_partitions, outputs[table](), wh.path(table), dates, SORT_KEYS[table])
+                for table in tables
+            ]
+            for f in futures:
+                f.result()
     finally:
         for df in (orders, items, payments):
             df.unpersist()
