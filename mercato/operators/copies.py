@@ -51,14 +51,6 @@ def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def mark_winners(collapsed: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """Add ``is_winner``: true on the distinct row that ranks first within its key.
 

@@ -12,7 +12,6 @@ from mercato.functions.parsing import parse_money
 from mercato.operators.loads import current_load_rows, current_loads, in_range
 from mercato.operators.quality import not_null_checks, unique_check
 from mercato.operators.sinks import date_list
-from mercato.plans import gold
 from mercato.plans.model import StarModel
 from mercato.sources.shop import Shop
 
@@ -422,7 +421,3 @@ def source_constraints(customers: DataFrame, sellers: DataFrame, reviews: DataFr
         )
     return _union(frames)
 
-
-def revenue_report(model: StarModel) -> DataFrame:
-    """The flagship report of the model's range (convenience for checks)."""
-    return gold.daily_revenue_by_category_from(model.fact_order_items, model.dim_product)

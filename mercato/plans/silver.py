@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from mercato import contracts as C
 from mercato.functions.parsing import blank_to_null, parse_int, parse_money, parse_timestamp
 from mercato.operators.copies import (
-    COPIES,
     IS_WINNER,
     RANK,
     collapse_copies,

@@ -9,7 +9,6 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mercato.operators.loads import current_load_rows, latest_snapshot
 from mercato.operators.sinks import rebuild_table

@@ -11,7 +11,6 @@ and the product dimension, so readers always see the latest revision.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mercato.contracts import SHOP_LOADS
 from mercato.plans import jobs
@@ -46,4 +45,4 @@ def start_report_maintenance(shop: Shop, manifest_stream: DataFrame, wh: Warehou
 
 def current_report(wh: Warehouse, start=None, end=None) -> DataFrame:
     """The report as readers see it now."""
-    return jobs.report(wh, start, end).where(F.lit(True))
+    return jobs.report(wh, start, end)
