@@ -396,7 +396,7 @@ def late_delivery_model(spark: SparkSession, folder: str, train_end: str = "2018
     from mercato.plans import features
 
     m = _model(spark, folder)
-    feats = features.purchase_time_features(m, m.shop.shop_customers).persist()
+    feats = features.purchase_time_features(m, m.shop.shop_customers)
     fitted = features.train_late_delivery(feats, train_end)
     path = fresh_dir(spark, "late-delivery-model")
     fitted.write().save(path)
