@@ -32,6 +32,10 @@ class SourceSchemaError(RuntimeError):
     """A source file is missing or its header differs from the contract."""
 
 
+class SourceConstraintError(RuntimeError):
+    """A source violates its key or not-null constraints."""
+
+
 def _header(spark: SparkSession, path: str) -> list[str] | None:
     """The header names of a CSV file (BOM dropped, quotes stripped), or None if absent."""
     try:
@@ -82,9 +86,10 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def ingest_sources(
-    spark: SparkSession, folder: str, target_root: str, sources: Mapping = SHOP_SOURCES
+    spark: SparkSession, folder: str, target_root: str, sources: Mapping = SHOP_SOURCES, check_constraints: bool = True
 ) -> DataFrame:
-    """Check every header, then load each source into `<target_root>/<source>` (overwrite).
+    """Check every header and the sources' key and not-null constraints, then load each
+    source into `<target_root>/<source>` (overwrite). Nothing is written when a check fails.
 
     Returns one row per source with its loaded row count.
     """
@@ -92,9 +97,20 @@ def ingest_sources(
     if problems:
         detail = ", ".join(f"{r.source_name}: {r.problem}" for r in problems)
         raise SourceSchemaError(f"refusing to load: {detail}")
+    frames = {name: read_source(spark, f"{folder.rstrip('/')}/{file_name}", schema) for name, (file_name, schema) in sources.items()}
+    if check_constraints and set(SHOP_SOURCES) <= set(frames):
+        from mercato.plans.checks import source_constraints
+
+        bad = (
+            source_constraints(frames["customers"], frames["sellers"], frames["reviews"])
+            .where(F.col("violations") > 0)
+            .collect()
+        )
+        if bad:
+            detail = ", ".join(f"{r.table_name}.{r.column_name} {r.check_kind}: {r.violations}" for r in bad)
+            raise SourceConstraintError(f"refusing to load: {detail}")
     counts = []
-    for name, (file_name, schema) in sources.items():
-        df = read_source(spark, f"{folder.rstrip('/')}/{file_name}", schema)
+    for name, df in frames.items():
         target = f"{target_root.rstrip('/')}/{name}"
         rebuild_table(df, target)
         counts.append((name, spark.read.parquet(target).count()))

@@ -10,7 +10,7 @@ import pytest
 
 from mercato import contracts as C
 from mercato.sources import catalog
-from mercato.sources.csv_ingest import SourceSchemaError, check_headers, ingest_sources
+from mercato.sources.csv_ingest import SourceConstraintError, SourceSchemaError, check_headers, ingest_sources
 from mercato.sources.workbook import WorkbookError, decode_workbooks, read_workbooks, require_sheets, sheet_rows
 from tests.xlsx_files import write_xlsx
 
@@ -153,3 +153,14 @@ def test_catalog_refresh_skips_known_checksums_and_reverted_files(spark, scratch
     assert dim == {"p1": "cama_mesa_banho"}
     counts = sorted(tuple(sorted(r.row_counts.items())) for r in bronze.read("catalog_loads").collect())
     assert counts == [(("category_translation", 0), ("products", 1)), (("category_translation", 1), ("products", 2))]
+
+
+def test_constraint_violation_fails_before_any_write(spark, scratch):
+    folder = _local(scratch)
+    _exports(folder)
+    # A repeated customer id, made up for the test.
+    _write(folder, "customers.csv", CUSTOMER_HEADER + '\n"c1","u1","","",""\n"c1","u2","","",""\n')
+    target = folder + "-target"
+    with pytest.raises(SourceConstraintError, match="customer_id unique"):
+        ingest_sources(spark, folder, target)
+    assert not os.path.exists(target)
