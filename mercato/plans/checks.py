@@ -421,3 +421,9 @@ def source_constraints(customers: DataFrame, sellers: DataFrame, reviews: DataFr
         )
     return _union(frames)
 
+
+
+def reconciliation_exit_status(reconciliation: DataFrame) -> int:
+    """Process exit status for a scheduler: 0 when source and Gold Revenue match, else 1."""
+    row = reconciliation.select("matches").first()
+    return 0 if row is not None and row.matches else 1

@@ -71,6 +71,9 @@ def test_reconcile_matches_and_counts_quarantine(spark):
     r = checks.reconcile_revenue(m.shop, m.daily_revenue_by_category, m.quarantine, D, D2).first()
     assert r.source_revenue == Decimal("240.00") and r.gold_revenue == Decimal("240.00")
     assert r.matches and r.quarantined_rows == 1
+    assert checks.reconciliation_exit_status(
+        checks.reconcile_revenue(m.shop, m.daily_revenue_by_category, m.quarantine, D, D2)
+    ) == 0
 
 
 def test_reconcile_mismatch_when_a_fact_partition_is_lost(spark):
@@ -79,8 +82,10 @@ def test_reconcile_mismatch_when_a_fact_partition_is_lost(spark):
 
     fact = m.fact_order_items.where(F.col("business_date") != D2)
     report = gold.daily_revenue_by_category_from(fact, m.dim_product)
-    r = checks.reconcile_revenue(m.shop, report, m.quarantine, D, D2).first()
+    result = checks.reconcile_revenue(m.shop, report, m.quarantine, D, D2)
+    r = result.first()
     assert r.source_revenue == Decimal("240.00") and r.gold_revenue == Decimal("170.00") and not r.matches
+    assert checks.reconciliation_exit_status(result) == 1
 
 
 def test_range_total_is_zero_when_empty(spark):
