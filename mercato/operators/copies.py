@@ -99,15 +99,47 @@ def expand_copies(df: DataFrame, count: str | Column, index: str = "_copy") -> D
     return small.unionByName(big).drop("_n")
 
 
-def number_copies(collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence") -> DataFrame:
+def number_copies(
+    collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence", hot_key_copies: int = 1_000_000
+) -> DataFrame:
     """Expand collapsed rows into individual rows numbered 1.. within their key by rank.
 
-    Exact numbering needs an order inside the key, so this is a window; it runs over the
-    distinct copies only, never over every repeated row.
+    Exact numbering needs an order inside the key. When every key has at most
+    `hot_key_copies` distinct copies, a window over the distinct copies of each key does
+    it. Otherwise the copies are range-partitioned by (key, rank) and checkpointed to the
+    shared folder, which fixes each row's partition even if executors are lost; rows are
+    numbered inside each partition and shifted by the copies of their key in earlier
+    partitions, so a hot key is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = collapsed.withColumn(RANK, rank).withColumn(
-        "_offset", F.coalesce(F.sum(COPIES).over(w), F.lit(0))
-    )
+    ranked = collapsed.withColumn(RANK, rank)
+    widest = ranked.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    if widest is None or widest.m is None or widest.m <= hot_key_copies:
+        w = Window.partitionBy(*keys).orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = ranked.withColumn("_offset", F.coalesce(F.sum(COPIES).over(w), F.lit(0)))
+    else:
+        offsets = _spread_offsets(ranked, keys)
     expanded = expand_copies(offsets, COPIES, "_i")
     return expanded.withColumn(name, (F.col("_offset") + F.col("_i")).cast("int")).drop("_offset", "_i", RANK)
+
+
+def _spread_offsets(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Offsets (copies ranked before a row within its key) computed over range partitions."""
+    from mercato.session import shared_dir
+
+    spark = ranked.sparkSession
+    shared_dir(spark)  # checkpoints go to the shared folder
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(RANK)]
+    placed = ranked.repartitionByRange(tasks, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # Within one partition: copies of the same key ranked before the row.
+    local = Window.partitionBy("_part", *keys).orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_local", F.coalesce(F.sum(COPIES).over(local), F.lit(0)))
+    # Across partitions: copies of the key held by earlier partitions (one row per key and
+    # partition, so this window is bounded by the partition count).
+    totals = placed.groupBy("_part", *keys).agg(F.sum(COPIES).alias("_in_part"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_earlier", F.coalesce(F.sum("_in_part").over(before), F.lit(0))).drop("_in_part")
+    joined = placed.join(totals.select(*[F.col(c).alias(f"_t_{c}") for c in ["_part", *keys]], "_earlier"),
+                         [placed["_part"] == F.col("_t__part")] + [placed[k].eqNullSafe(F.col(f"_t_{k}")) for k in keys])
+    out = joined.withColumn("_offset", F.col("_local") + F.col("_earlier"))
+    return out.drop("_local", "_earlier", "_part", "_t__part", *[f"_t_{k}" for k in keys])

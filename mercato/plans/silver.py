@@ -211,13 +211,13 @@ def judge_payments(shop: Shop, start=None, end=None, judged_orders: DataFrame |
 # --- checked relations: every current-load row with its exact occurrence and reason -------
 
 
-def _checked(judged: DataFrame, keys, columns) -> DataFrame:
-    numbered = number_copies(judged, keys, F.col(RANK))
+def _checked(judged: DataFrame, keys, columns, hot_key_copies: int) -> DataFrame:
+    numbered = number_copies(judged, keys, F.col(RANK), hot_key_copies=hot_key_copies)
     reason = F.when(F.col("occurrence") == 1, F.col(FIRST_REASON)).otherwise(F.col(REPEAT_REASON))
     return numbered.withColumn("failure_reason", reason).select(*columns, "occurrence", "failure_reason")
 
 
-def orders_checked(shop: Shop, start=None, end=None) -> DataFrame:
+def orders_checked(shop: Shop, start=None, end=None, hot_key_copies: int = 1_000_000) -> DataFrame:
     """Every current-load order row, typed, numbered within its key and labelled."""
     return _checked(
         judge_orders(shop, start, end),
@@ -232,10 +232,11 @@ def orders_checked(shop: Shop, start=None, end=None) -> DataFrame:
             "delivered_at",
             "loaded_at",
         ],
+        hot_key_copies,
     )
 
 
-def order_items_checked(shop: Shop, start=None, end=None) -> DataFrame:
+def order_items_checked(shop: Shop, start=None, end=None, hot_key_copies: int = 1_000_000) -> DataFrame:
     """Every current-load item row, typed, numbered within its key and labelled."""
     return _checked(
         judge_order_items(shop, start, end),
@@ -251,10 +252,11 @@ def order_items_checked(shop: Shop, start=None, end=None) -> DataFrame:
             "freight_amount",
             "loaded_at",
         ],
+        hot_key_copies,
     )
 
 
-def payments_checked(shop: Shop, start=None, end=None) -> DataFrame:
+def payments_checked(shop: Shop, start=None, end=None, hot_key_copies: int = 1_000_000) -> DataFrame:
     """Every current-load payment row, typed, numbered within its key and labelled."""
     return _checked(
         judge_payments(shop, start, end),
@@ -269,6 +271,7 @@ def payments_checked(shop: Shop, start=None, end=None) -> DataFrame:
             "amount",
             "loaded_at",
         ],
+        hot_key_copies,
     )
 
 

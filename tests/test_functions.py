@@ -73,3 +73,19 @@ def test_winner_and_numbering_match_row_number(spark):
     assert winners == {(r.k, r.v, r.ok) for r in expected.where("o = 1").collect()}
     numbered = sorted((r.k or "", r.v or "", r.ok, r.occurrence) for r in number_copies(collapsed, ["k"], rank).collect())
     assert numbered == sorted((r.k or "", r.v or "", r.ok, r.o) for r in expected.collect())
+
+
+def test_numbering_spread_over_partitions_matches_window(spark):
+    from pyspark.sql import Window
+
+    # One hot key with many distinct copies and repeats, plus a NULL key and small keys.
+    rows = [("hot", f"v{i % 37:03d}", i % 3) for i in range(400)] + [(None, "a", 1), (None, "b", 0), ("k", "z", 1)]
+    df = spark.createDataFrame(rows, "k string, v string, ok int")
+    valid = F.col("ok") == 1
+    rank = rank_key(valid, ["v", "ok"])
+    collapsed = collapse_copies(df, ["k", "v", "ok"])
+    spread = number_copies(collapsed, ["k"], rank, hot_key_copies=5)
+    w = Window.partitionBy("k").orderBy(F.when(valid, 0).otherwise(1), F.col("v").asc_nulls_last(), "ok")
+    expected = df.withColumn("o", F.row_number().over(w))
+    got = sorted((r.k or "", r.v, r.ok, r.occurrence) for r in spread.collect())
+    assert got == sorted((r.k or "", r.v, r.ok, r.o) for r in expected.collect())

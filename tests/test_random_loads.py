@@ -103,3 +103,14 @@ def test_random_loads_match_duckdb(spark, seed):
         assert got == want, name
     # Guard against a vacuous pass: both outcomes occur.
     assert m.silver_order_items.count() > 0 and m.quarantine.count() > 0
+
+
+def test_checked_numbering_over_partitions_matches_duckdb(spark):
+    # Forces the partition-spread numbering that very wide keys use.
+    shop = _random_shop(2).shop(spark)
+    for name, df in {
+        "ORDERS_CHECKED": silver.orders_checked(shop, hot_key_copies=1),
+        "ORDER_ITEMS_CHECKED": silver.order_items_checked(shop, hot_key_copies=1),
+        "PAYMENTS_CHECKED": silver.payments_checked(shop, hot_key_copies=1),
+    }.items():
+        assert _rows(df.collect()) == _rows(_duck(shop, getattr(oracle_sql, name))), name
