@@ -268,3 +268,16 @@ def test_backfill_equals_daily_runs(spark, scratch):
     for table in ("silver_orders", "silver_order_items", "silver_payments", "quarantine", "fact_order_items"):
         a, b = wh_days.read(table), wh_range.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_dim_date_calendar(spark):
+    from mercato.plans import gold
+
+    cal = gold.dim_date(spark)
+    rows = {r.calendar_date: r for r in cal.collect()}
+    assert len(rows) == 1096
+    assert min(rows) == dt.date(2016, 1, 1) and max(rows) == dt.date(2018, 12, 31)
+    friday, saturday = rows[D], rows[dt.date(2017, 11, 25)]
+    assert (friday.day_of_week, friday.is_weekend) == (5, False)
+    assert (saturday.day_of_week, saturday.is_weekend) == (6, True)
+    assert rows[dt.date(2017, 11, 26)].day_of_week == 7
