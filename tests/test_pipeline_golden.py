@@ -281,3 +281,30 @@ def test_dim_date_calendar(spark):
     assert (friday.day_of_week, friday.is_weekend) == (5, False)
     assert (saturday.day_of_week, saturday.is_weekend) == (6, True)
     assert rows[dt.date(2017, 11, 26)].day_of_week == 7
+
+
+def _two_catalog_files():
+    mini = standard()
+    later = dt.datetime(2017, 11, 20, 12, 0, 0)
+    mini.products += [
+        (pid, cat, None, None, None, None, None, None, None, "sum2", later)
+        for pid, cat in [("p1", "cama_mesa_banho"), ("p2", None), ("p4", "pc_gamer")]
+    ]
+    mini.catalog_loads.append(("sum2", later, {"products": 3, "category_translation": 0}))
+    return mini
+
+
+def test_catalog_diff_between_files(spark):
+    shop = _two_catalog_files().shop(spark)
+    got = sorted((r.product_id, r.old_category, r.new_category) for r in silver.catalog_diff(shop).collect())
+    assert got == [("p1", "toys", "cama_mesa_banho"), ("p3", "pc_gamer", None), ("p4", None, "pc_gamer")]
+
+
+def test_category_restatement_moves_revenue_between_categories(spark):
+    from mercato.plans import reports
+
+    shop = _two_catalog_files().shop(spark)
+    m = StarModel(shop, D, D)
+    out = reports.category_restatement(m, silver.catalog_dimension_before_newest(shop))
+    got = sorted((r.product_category, r.previous_revenue, r.current_revenue) for r in out.collect())
+    assert got == [("cama_mesa_banho", Decimal("0.00"), Decimal("100.00")), ("toys", Decimal("100.00"), Decimal("0.00"))]
