@@ -326,3 +326,29 @@ def test_order_payment_balance_and_kpis(spark):
     assert (k.revenue, k.freight, k.average_order_value) == (Decimal("170.00"), Decimal("17.00"), Decimal("85.00"))
     late = {r.order_id: (r.is_late, r.days_late) for r in reports.late_delivery(m).collect()}
     assert late == {"o1": (False, -9), "o2": (None, None), "o3": (True, 7), "o5": (None, None)}
+
+
+def test_state_reports_normalise_states(spark):
+    from mercato.plans import reports
+
+    # Made-up customers and sellers: c1 and c4 are one person; states with odd case and padding.
+    customers = spark.createDataFrame(
+        [("c1", "u1", "01001", "a", "sp"), ("c2", "u2", "01002", "b", " RJ"), ("c3", "u3", "01003", "c", None),
+         ("c4", "u1", "01004", "d", "SP"), ("c5", "u5", "01005", "e", "MG")],
+        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string",
+    )
+    sellers = spark.createDataFrame(
+        [("s1", "04195", "x", " SP"), ("s2", "04196", "y", "rj")],
+        "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string",
+    )
+    m = StarModel(standard().shop(spark))
+    by_state = {r.customer_state: (r.revenue, r.orders, r.customers) for r in reports.revenue_by_customer_state(m, customers).collect()}
+    assert by_state == {"SP": (Decimal("220.00"), 2, 1), None: (Decimal("20.00"), 1, 1)}
+    pairs = {(r.seller_state, r.customer_state): (r.items, r.revenue, r.freight) for r in reports.interstate_shipping(m, customers, sellers).collect()}
+    assert pairs == {
+        ("SP", "SP"): (2, Decimal("170.00"), Decimal("17.00")),
+        ("RJ", "SP"): (1, Decimal("50.00"), Decimal("5.00")),
+        ("RJ", None): (1, Decimal("20.00"), Decimal("2.00")),
+    }
+    repeat = {r.orders_per_customer: r.customers for r in reports.repeat_customers(m, customers).collect()}
+    assert repeat == {2: 1, 1: 3}
