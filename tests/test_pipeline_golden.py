@@ -352,3 +352,23 @@ def test_state_reports_normalise_states(spark):
     }
     repeat = {r.orders_per_customer: r.customers for r in reports.repeat_customers(m, customers).collect()}
     assert repeat == {2: 1, 1: 3}
+
+
+def test_dim_customer_takes_location_of_latest_purchase(spark):
+    from mercato.plans import reports
+
+    # Made-up customers: c1 and c4 are the same person u1; u6 never ordered.
+    customers = spark.createDataFrame(
+        [("c1", "u1", "01001", "a", "sp"), ("c4", "u1", "01004", "d", "SP"), ("c2", "u2", "01002", "b", "RJ"),
+         ("c3", "u3", "01003", "c", None), ("c5", "u5", "01005", "e", "MG"), ("c7", "u6", "01007", "g", "BA"),
+         ("c6", "u6", "01006", "f", "PR")],
+        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string",
+    )
+    m = StarModel(standard().shop(spark))
+    rows = {r.customer_unique_id: r for r in reports.dim_customer(m, customers).collect()}
+    u1 = rows["u1"]
+    assert (u1.customer_ids, u1.orders) == (2, 2)
+    assert (u1.first_purchase_at, u1.last_purchase_at) == (dt.datetime(2017, 11, 24, 10), dt.datetime(2017, 11, 25))
+    assert (u1.customer_zip_code_prefix, u1.customer_city, u1.customer_state) == ("01004", "d", "SP")
+    u6 = rows["u6"]
+    assert (u6.orders, u6.first_purchase_at, u6.customer_zip_code_prefix) == (0, None, "01006")
