@@ -372,3 +372,17 @@ def test_dim_customer_takes_location_of_latest_purchase(spark):
     assert (u1.customer_zip_code_prefix, u1.customer_city, u1.customer_state) == ("01004", "d", "SP")
     u6 = rows["u6"]
     assert (u6.orders, u6.first_purchase_at, u6.customer_zip_code_prefix) == (0, None, "01006")
+
+
+def test_seller_dimension_and_late_rate(spark):
+    from mercato.plans import reports
+
+    sellers = spark.createDataFrame(
+        [("s1", "04195", "x", "SP"), ("s2", "04196", "y", "RJ"), ("s3", "04197", "z", None)],
+        "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string",
+    )
+    m = StarModel(standard().shop(spark))
+    dim = {r.seller_id: (r.items, r.revenue) for r in reports.dim_seller(m, sellers).collect()}
+    assert dim == {"s1": (3, Decimal("170.00")), "s2": (2, Decimal("70.00")), "s3": (0, Decimal("0.00"))}
+    late = {r.seller_id: (r.delivered_orders, r.late_orders, r.late_share) for r in reports.seller_late_rate(m).collect()}
+    assert late == {"s1": (2, 0, 0.0), "s2": (2, 1, 0.5)}
