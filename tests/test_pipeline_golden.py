@@ -386,3 +386,18 @@ def test_seller_dimension_and_late_rate(spark):
     assert dim == {"s1": (3, Decimal("170.00")), "s2": (2, Decimal("70.00")), "s3": (0, Decimal("0.00"))}
     late = {r.seller_id: (r.delivered_orders, r.late_orders, r.late_share) for r in reports.seller_late_rate(m).collect()}
     assert late == {"s1": (2, 0, 0.0), "s2": (2, 1, 0.5)}
+
+
+def test_weekday_revenue_and_top_products(spark):
+    from mercato.plans import gold, reports
+
+    m = StarModel(standard().shop(spark))
+    week = {r.day_of_week: (r.is_weekend, r.dates, r.revenue, r.average_daily_revenue)
+            for r in reports.weekday_revenue(m, gold.dim_date(spark)).collect()}
+    assert week == {5: (False, 1, Decimal("170.00"), Decimal("170.00")), 6: (True, 1, Decimal("70.00"), Decimal("70.00"))}
+    top = sorted((r.product_category, r.rank, r.product_id, r.revenue, r.items) for r in reports.top_products_per_category(m).collect())
+    assert top == [
+        ("Uncategorized", 1, "p2", Decimal("50.00"), 1),
+        ("pc_gamer", 1, "p3", Decimal("20.00"), 1),
+        ("toys", 1, "p1", Decimal("170.00"), 2),
+    ]
