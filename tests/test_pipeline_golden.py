@@ -416,3 +416,23 @@ def test_moving_average_and_running_totals(spark):
     running = {(r.business_date, r.product_category): r.running_revenue
                for r in reports.cumulative_revenue_by_category(m).where("product_category = 'toys'").collect()}
     assert running == {(D, "toys"): Decimal("100.00"), (D2, "toys"): Decimal("170.00")}
+
+
+def test_payment_mix_and_installments(spark):
+    from mercato.plans import reports
+
+    m = StarModel(standard().shop(spark))
+    mix = {r.payment_type: (r.payments, r.orders, r.value, round(r.value_share, 6)) for r in reports.payment_type_mix(m).collect()}
+    assert mix == {
+        "voucher": (1, 1, Decimal("15.00"), round(15 / 297, 6)),
+        "credit_card": (3, 3, Decimal("260.00"), round(260 / 297, 6)),
+        "boleto": (1, 1, Decimal("22.00"), round(22 / 297, 6)),
+    }
+    usage = {(r.payment_type, r.payment_installments): (r.payments, r.average_value) for r in reports.installment_usage(m).collect()}
+    assert usage == {
+        ("voucher", 1): (1, Decimal("15.00")),
+        ("credit_card", 3): (1, Decimal("150.00")),
+        ("credit_card", 1): (1, Decimal("33.00")),
+        ("credit_card", 2): (1, Decimal("77.00")),
+        ("boleto", 1): (1, Decimal("22.00")),
+    }
