@@ -38,7 +38,7 @@ from mercato.llm.common import saved, text_blocks
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 SHARDS_LOG2 = 8
 BITS_PER_ENTRY, PROBES = 10, 4
-FLUSH = 3_000_000
+FLUSH = 2_000_000
 LEVELS = 40
 #: Count of a pair or word, given its level: the middle of the powers of two.
 VALUE = np.array([0.0, 1.0, *(1.4 * 2.0**q for q in range(1, LEVELS))])
@@ -160,34 +160,40 @@ def _histogram(counts: DataFrame) -> dict[int, np.ndarray]:
 
 
 class CountFilter:
-    """Log-frequency Bloom filter: one run of bits for each shard of keys."""
+    """Log-frequency Bloom filter: one run of 64-bit blocks for each shard of keys.
+
+    All probes of an entry fall into one block, so that asking for it reads memory once.
+    """
 
     def __init__(self, shards: dict[int, bytes]):
-        sizes = [len(shards.get(i, b"\0")) for i in range(1 << SHARDS_LOG2)]
-        self.bits = np.frombuffer(b"".join(shards.get(i, b"\0") for i in range(1 << SHARDS_LOG2)), np.uint8)
-        self.first = (np.cumsum(sizes) - sizes).astype(np.uint64) * np.uint64(8)
-        self.sizes = np.array(sizes, np.uint64) * np.uint64(8)
+        empty = bytes(8)
+        parts = [shards.pop(i, empty) for i in range(1 << SHARDS_LOG2)]
+        sizes = np.array([len(p) // 8 for p in parts], np.uint64)
+        self.blocks = np.frombuffer(b"".join(parts), np.uint64)
+        self.first, self.sizes = np.cumsum(sizes) - sizes, sizes
 
     @staticmethod
-    def places(keys: np.ndarray, level: int | np.ndarray, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
-        a = mixed(keys + np.asarray(level, np.uint64) * ODD[0])
-        step = mixed(a) | np.uint64(1)
-        for _ in range(PROBES):
-            yield a % size
-            a = a + step
+    def places(keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The block of each entry within its shard, and its bits there."""
+        a = mixed(keys + np.uint64(level * int(ODD[0]) % 2**64))
+        block = ((a >> np.uint64(32)) * size) >> np.uint64(32)
+        return block, [(a >> np.uint64(6 * i)) & np.uint64(63) for i in range(PROBES)]
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key: how many levels in a row the filter holds."""
-        found, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(left) and level <= LEVELS:
-            shard = (keys[left] >> np.uint64(64 - SHARDS_LOG2)).astype(np.int64)
-            alive = np.ones(len(left), bool)
-            for place in self.places(keys[left], level, self.sizes[shard]):
-                place = place + self.first[shard]
-                alive &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[alive]
+        found, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        shard = (keys >> np.uint64(64 - SHARDS_LOG2)).astype(np.int64)
+        first, size = self.first[shard], self.sizes[shard]
+        for level in range(1, LEVELS + 1):
+            block, bits = self.places(keys, level, size)
+            wanted = np.zeros(len(keys), np.uint64)
+            for bit in bits:
+                wanted |= np.uint64(1) << bit
+            held = self.blocks[first + block] & wanted == wanted
+            keys, first, size, left = keys[held], first[held], size[held], left[held]
+            if not len(left):
+                break
             found[left] = level
-            level += 1
         return found
 
 
@@ -199,11 +205,12 @@ def _filter_shards(counts: DataFrame, least_level: int) -> dict[int, bytes]:
 
         def out() -> pa.RecordBatch:
             keys, levels = (np.concatenate(x) for x in zip(*held, strict=True))
-            size = 8 * max(1, math.ceil(int(levels.sum()) * BITS_PER_ENTRY / 8))
-            bits = np.zeros(size, np.uint8)
+            blocks = max(1, math.ceil(int(levels.sum()) * BITS_PER_ENTRY / 64))
+            bits = np.zeros(64 * blocks, np.uint8)
             for level in range(1, int(levels.max(initial=0)) + 1):
-                for place in CountFilter.places(keys[levels >= level], level, np.uint64(size)):
-                    bits[place] = 1
+                block, places = CountFilter.places(keys[levels >= level], level, np.uint64(blocks))
+                for place in places:
+                    bits[block * np.uint64(64) + place] = 1
             return pa.RecordBatch.from_pydict({"shard": pa.array([at], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
         for batch in batches:
@@ -240,30 +247,31 @@ class Model:
         at = np.minimum(np.searchsorted(self.frequent, keys), len(self.frequent) - 1)
         return np.where(self.frequent[at] == keys, self.frequent_counts[at], -1)
 
-    def shares(self, words: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each word: its share after the word before, its share overall, the earlier word's level."""
-        keys = mixed(words)
-        exact = self.exact(keys)
-        rare = exact < 0
-        counts = exact.astype(np.float64)
-        counts[rare] = VALUE[self.filter.levels(keys[rare])]
-        before = np.append(self.exact(mixed(np.array([END])))[0], counts[:-1])
-        before = np.where(before < 0, 1.0, before)
+    def shares(self, words: np.ndarray, exact: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each word: its share after the word before, its share overall, the earlier word's level.
+
+        words may hold several texts; each follows the end token of the one before. exact has the
+        words' exact counts, or -1.
+        """
+        counts, rare = exact.astype(np.float64), exact < 0
+        counts[rare] = VALUE[self.filter.levels(mixed(words[rare]))]
+        before = np.append(counts[-1], counts[:-1])
         pairs = VALUE[self.filter.levels(pairs_of(words))]
         after = np.clip(pairs - left_out, 0, None) / np.maximum(np.maximum(before, pairs) - left_out, 1)
         single = (np.clip(counts - left_out, 0, None) + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
         return after, single, levels_of(before)
 
-    def score(self, words: np.ndarray) -> float:
-        after, single, level = self.shares(words)
+    def log_probabilities(self, words: np.ndarray, exact: np.ndarray) -> np.ndarray:
+        after, single, level = self.shares(words, exact)
         weight = self.weights[level]
-        return float(np.log10(weight * after + (1 - weight) * single).sum())
+        return np.log10(weight * after + (1 - weight) * single)
 
     def fit_weights(self, texts: list[str]) -> None:
         """Mixing weights that make the texts likeliest, each pair left out of its count, by EM."""
         if not texts:
             return
-        after, single, level = (np.concatenate(x) for x in zip(*(self.shares(words_of(t), 1) for t in texts), strict=True))
+        words = np.concatenate([words_of(t) for t in texts])
+        after, single, level = self.shares(words, self.exact(mixed(words)), 1)
         total = np.bincount(level, minlength=LEVELS + 1) + 2.0
         for _ in range(25):
             weight = self.weights[level]
@@ -285,7 +293,7 @@ def _unpacked_words(counts: DataFrame, low: int, high: float) -> DataFrame:
 
 
 def train(
-    texts: DataFrame, text: str = "text", filter_bytes: int = 256 << 20, frequent_words: int = 500_000, tuning_texts: int = 500
+    texts: DataFrame, text: str = "text", filter_bytes: int = 128 << 20, frequent_words: int = 500_000, tuning_texts: int = 500
 ) -> tuple[Model, DataFrame]:
     """The model of the texts, and word and count of all words that it doesn't count exactly.
 
@@ -323,16 +331,19 @@ def score(docs: DataFrame, model: Model, rare: DataFrame, key: Column, text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         for part, texts in text_blocks(batches, text):
-            rows = []
-            for t in texts:
-                words = words_of(t)
-                keys = mixed(words)
-                exact = own.exact(keys)
-                known = exact[exact >= 0]
-                rows.append((len(words), len(known), float(np.log10((known + 0.1) / unit).sum()), own.score(words), keys[exact < 0].view(np.int64)))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())), strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("key"), *columns], ["row", "key", "n_tokens", "n_known", "base", "score", "others"])
+            each = [words_of(t) for t in texts]
+            words, sizes = np.concatenate(each), np.array([len(w) for w in each])
+            keys, place = np.unique(mixed(words), return_inverse=True)
+            exact = own.exact(keys)[place]
+            known = exact >= 0
+            first = np.cumsum(sizes) - sizes
+            base = np.where(known, np.log10((np.maximum(exact, 0) + 0.1) / unit), 0)
+            sums = [sizes, *(np.add.reduceat(x, first) for x in (known.astype(np.int64), base, own.log_probabilities(words, exact)))]
+            others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes - sums[1])), pa.int32()), pa.array(keys[place[~known]].view(np.int64)))
+            columns = [pa.array(c, k) for c, k in zip(sums, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("key"), *columns, others], ["row", "key", "n_tokens", "n_known", "base", "score", "others"])
 
     source = docs.select(F.monotonically_increasing_id().alias("row"), key.alias("key"), text)
     kind = source.schema["key"].dataType.simpleString()
