@@ -11,10 +11,9 @@ group into one task:
 * ``mark_winners`` finds each key's best row with a ``min(struct)`` aggregate (again
   partial-aggregated) and joins it back; a key with many *distinct* copies is a skewed
   join side, which adaptive execution splits.
-* ``expand_copies`` turns counts back into rows. Very large counts are first cut into
-  chunks that are spread over tasks, so one row never unfolds inside a single task.
-* ``number_copies`` gives exact 1-based ranks for audit outputs: a window over the
-  *collapsed* rows (each distinct copy once) computes offsets, then copies expand.
+* ``expand_copies`` turns counts back into rows, in chunks that are spread over tasks.
+* ``number_copies`` gives exact 1-based ranks for audit outputs: windows over stretches of
+  the *collapsed* rows (each distinct copy once) compute offsets, then copies expand.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ RANK = "_rank"
 BEST = "_best"
 IS_WINNER = "is_winner"
 
-# Largest run of copies one output row unfolds into before it is split across tasks.
+# Copies that one row unfolds into within a task.
 EXPAND_CHUNK = 4096
 
 
@@ -70,76 +69,43 @@ def mark_winners(collapsed: DataFrame, keys: Sequence[str], rank: Column) -> Dat
 def expand_copies(df: DataFrame, count: str | Column, index: str = "_copy") -> DataFrame:
     """Repeat each row `count` times, adding a 1-based ``index`` column; zero drops the row.
 
-    Rows with more than ``EXPAND_CHUNK`` copies are first cut into chunks and shuffled by
-    chunk, so a huge count unfolds over many tasks instead of one.
+    Counts are cut into chunks of ``EXPAND_CHUNK``, which are dealt over the tasks by row and
+    chunk, so that a huge count unfolds over many tasks.
     """
     n = F.col(count) if isinstance(count, str) else count
-    df = df.withColumn("_n", n.cast("long")).where(F.col("_n") > 0)
-    small = df.where(F.col("_n") <= EXPAND_CHUNK).withColumn(
-        index, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))
+    first, size = F.col("_chunk") * EXPAND_CHUNK, F.lit(EXPAND_CHUNK)
+    last_chunk = F.floor((F.col("_n") - 1) / EXPAND_CHUNK).cast("long")
+    chunks = (
+        df.withColumn("_n", n.cast("long"))
+        .where(F.col("_n") > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+        .repartition(F.xxhash64("_chunk", *df.columns))
     )
-    big = (
-        df.where(F.col("_n") > EXPAND_CHUNK)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / EXPAND_CHUNK).cast("long"))),
-        )
-        .repartition("_chunk")
-        .withColumn(
-            index,
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * EXPAND_CHUNK + 1,
-                    F.least(F.col("_n"), (F.col("_chunk") + 1) * EXPAND_CHUNK),
-                )
-            ),
-        )
-        .drop("_chunk")
-    )
-    return small.unionByName(big).drop("_n")
+    copies = F.sequence(first + 1, F.least(F.col("_n"), first + size))
+    return chunks.withColumn(index, F.explode(copies)).drop("_chunk", "_n")
 
 
-def number_copies(
-    collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence", hot_key_copies: int = 1_000_000
-) -> DataFrame:
+def number_copies(collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence") -> DataFrame:
     """Expand collapsed rows into individual rows numbered 1.. within their key by rank.
 
-    Exact numbering needs an order inside the key. When every key has at most
-    `hot_key_copies` distinct copies, a window over the distinct copies of each key does
-    it. Otherwise the copies are range-partitioned by (key, rank) and checkpointed to the
-    shared folder, which fixes each row's partition even if executors are lost; rows are
-    numbered inside each partition and shifted by the copies of their key in earlier
-    partitions, so a hot key is spread over many tasks.
+    `rank` comes from ``rank_key``. A key's copies are cut into stretches by what its rank starts
+    with: validity, and the first characters of the first ranked column. Stretches follow each
+    other in rank order, so a row's number is its place in its stretch plus the copies in earlier
+    ones. A key that holds a large share of all rows is thus spread over tasks.
     """
     ranked = collapsed.withColumn(RANK, rank)
-    widest = ranked.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    if widest is None or widest.m is None or widest.m <= hot_key_copies:
-        w = Window.partitionBy(*keys).orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = ranked.withColumn("_offset", F.coalesce(F.sum(COPIES).over(w), F.lit(0)))
-    else:
-        offsets = _spread_offsets(ranked, keys)
+    start = F.col(f"{RANK}.v0").cast("string").substr(1, 2)
+    ranked = ranked.withColumn("_stretch", F.struct(F.col(f"{RANK}.invalid"), F.col(f"{RANK}.n0"), F.coalesce(start, F.lit("")).alias("start")))
+    within = Window.partitionBy(*keys, "_stretch").orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranked.withColumn("_before", F.coalesce(F.sum(COPIES).over(within), F.lit(0)))
+    totals = ranked.groupBy(*keys, "_stretch").agg(F.sum(COPIES).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_earlier", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    totals = totals.select(*(F.col(k).alias(f"_k_{k}") for k in keys), F.col("_stretch").alias("_k_stretch"), "_earlier")
+    same = placed["_stretch"] == F.col("_k_stretch")
+    for k in keys:
+        same = same & placed[k].eqNullSafe(F.col(f"_k_{k}"))
+    offsets = placed.join(totals, same).drop("_k_stretch", "_stretch", *(f"_k_{k}" for k in keys))
     expanded = expand_copies(offsets, COPIES, "_i")
-    return expanded.withColumn(name, (F.col("_offset") + F.col("_i")).cast("int")).drop("_offset", "_i", RANK)
-
-
-def _spread_offsets(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Offsets (copies ranked before a row within its key) computed over range partitions."""
-    from mercato.session import shared_dir
-
-    spark = ranked.sparkSession
-    shared_dir(spark)  # checkpoints go to the shared folder
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(RANK)]
-    placed = ranked.repartitionByRange(tasks, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    # Within one partition: copies of the same key ranked before the row.
-    local = Window.partitionBy("_part", *keys).orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("_local", F.coalesce(F.sum(COPIES).over(local), F.lit(0)))
-    # Across partitions: copies of the key held by earlier partitions (one row per key and
-    # partition, so this window is bounded by the partition count).
-    totals = placed.groupBy("_part", *keys).agg(F.sum(COPIES).alias("_in_part"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_earlier", F.coalesce(F.sum("_in_part").over(before), F.lit(0))).drop("_in_part")
-    joined = placed.join(totals.select(*[F.col(c).alias(f"_t_{c}") for c in ["_part", *keys]], "_earlier"),
-                         [placed["_part"] == F.col("_t__part")] + [placed[k].eqNullSafe(F.col(f"_t_{k}")) for k in keys])
-    out = joined.withColumn("_offset", F.col("_local") + F.col("_earlier"))
-    return out.drop("_local", "_earlier", "_part", "_t__part", *[f"_t_{k}" for k in keys])
+    number = F.col("_before") + F.col("_earlier") + F.col("_i")
+    return expanded.withColumn(name, number.cast("int")).drop("_before", "_earlier", "_i", RANK)

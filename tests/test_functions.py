@@ -84,7 +84,7 @@ def test_numbering_spread_over_partitions_matches_window(spark):
     valid = F.col("ok") == 1
     rank = rank_key(valid, ["v", "ok"])
     collapsed = collapse_copies(df, ["k", "v", "ok"])
-    spread = number_copies(collapsed, ["k"], rank, hot_key_copies=5)
+    spread = number_copies(collapsed, ["k"], rank)
     w = Window.partitionBy("k").orderBy(F.when(valid, 0).otherwise(1), F.col("v").asc_nulls_last(), "ok")
     expected = df.withColumn("o", F.row_number().over(w))
     got = sorted((r.k or "", r.v, r.ok, r.occurrence) for r in spread.collect())
