@@ -51,10 +51,10 @@ class LoadGateRefused(RuntimeError):
 
 def require_loads(shop: Shop, start, end) -> None:
     """Raise before anything is written when the load gate reports a problem."""
-    problems = load_gate(shop, start, end).limit(20).collect()
-    if problems:
-        detail = ", ".join(f"{r.business_date or '-'}: {r.problem}" for r in problems)
-        raise LoadGateRefused(f"refusing to build: {detail}")
+    problems = load_gate(shop, start, end)
+    if total := problems.count():
+        shown = ", ".join(f"{r.business_date or '-'}: {r.problem}" for r in problems.limit(20).collect())
+        raise LoadGateRefused(f"refusing to build, {total} problem(s), of which up to 20 follow: {shown}")
 
 
 def build_assertions(
