@@ -44,7 +44,8 @@ def _as_text(df: DataFrame, columns) -> DataFrame:
         kind = field.dataType.typeName()
         c = F.col(name)
         if kind in ("timestamp", "timestamp_ntz"):
-            out.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(name))
+            # The cast keeps zone-less times as they are; date_format would pass them through the session's zone.
+            out.append(c.cast("string").substr(1, 19).alias(name))
         else:
             out.append(c.cast("string").alias(name))
     return df.select(*out, "_business_date")

@@ -88,7 +88,7 @@ def reviews_as_text(batch: DataFrame) -> DataFrame:
     for field in batch.schema.fields:
         c = F.col(field.name)
         if field.dataType.typeName() in ("timestamp", "timestamp_ntz"):
-            out.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(field.name))
+            out.append(c.cast("string").substr(1, 19).alias(field.name))
         else:
             out.append(c.cast("string").alias(field.name))
     return batch.select(*out)
