@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from mercato import contracts as C
 from mercato.operators.copies import expand_copies
+from mercato.operators.loads import current_loads, newest_catalog_instant
 from mercato.operators.quality import raise_on_violations
 from mercato.operators.sinks import append_rows, date_list, rebuild_table, replace_partitions
 from mercato.plans import checks, gold, silver
@@ -159,10 +160,18 @@ def _chunks(start, end, days: int | None):
     return [(all_days[i], all_days[min(i + days, len(all_days)) - 1]) for i in range(0, len(all_days), days)]
 
 
-def completed_chunks(wh: Warehouse) -> set[tuple[dt.date, dt.date]]:
-    """Chunks that an earlier backfill attempt finished (read from the progress table)."""
-    done = wh.read("backfill_progress").select("chunk_start", "chunk_end").distinct().collect()
-    return {(r.chunk_start, r.chunk_end) for r in done}
+def completed_chunks(wh: Warehouse) -> set[tuple[dt.date, dt.date, str]]:
+    """Chunks that earlier backfills finished, with the sources that they were built from."""
+    done = wh.read("backfill_progress").groupBy("chunk_start", "chunk_end").agg(F.max_by("sources", "finished_at").alias("sources"))
+    return {(r.chunk_start, r.chunk_end, r.sources) for r in done.collect()}
+
+
+def chunk_sources(shop: Shop, start, end) -> str:
+    """A digest of what a chunk is built from: each date's newest load, and the newest catalog file."""
+    loads = current_loads(shop.shop_loads, start, end).select(F.col("_business_date").cast("string").alias("date"), "_loaded_at")
+    catalog = newest_catalog_instant(shop.catalog_loads).select(F.lit("catalog").alias("date"), "_loaded_at")
+    instants = loads.union(catalog).select(F.concat_ws(" ", "date", F.unix_micros("_loaded_at")).alias("x"))
+    return instants.agg(F.sha2(F.array_join(F.sort_array(F.collect_list("x")), ","), 256)).first()[0]
 
 
 def backfill(
@@ -179,8 +188,8 @@ def backfill(
 
     The whole range is gated first. By default the range is one Spark job per step;
     `chunk_days` splits it into chunks that each commit a row to a progress table after
-    their partitions are written, so a stopped backfill can `resume` and skip finished
-    chunks (a half-written chunk is simply redone; partition replacement makes that safe).
+    their partitions are written, so a stopped backfill can `resume` and skip chunks
+    that are finished and whose loads and catalog have not changed since (a half-written chunk is simply redone; partition replacement makes that safe).
     Dimensions are built once, after all chunks.
     """
     if start is None or end is None:
@@ -190,12 +199,13 @@ def backfill(
     finished = completed_chunks(wh) if resume else set()
     spark = shop.shop_loads.sparkSession
     for chunk_start, chunk_end in _chunks(start, end, chunk_days):
-        if (chunk_start, chunk_end) in finished:
+        sources = chunk_sources(shop, chunk_start, chunk_end)
+        if (chunk_start, chunk_end, sources) in finished:
             continue
         build_silver(shop, wh, chunk_start, chunk_end)
         build_facts(wh, chunk_start, chunk_end)
         marker = spark.createDataFrame(
-            [(chunk_start, chunk_end)], "chunk_start date, chunk_end date"
+            [(chunk_start, chunk_end, sources)], "chunk_start date, chunk_end date, sources string"
         ).withColumn("finished_at", F.current_timestamp())
         append_rows(marker, wh.path("backfill_progress"))
         if on_chunk_done is not None:

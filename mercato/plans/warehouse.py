@@ -56,7 +56,7 @@ SCHEMAS = {
     "dim_date": _schema(
         "calendar_date date, year int, month int, day_of_month int, day_of_week int, is_weekend boolean"
     ),
-    "backfill_progress": _schema("chunk_start date, chunk_end date, finished_at timestamp"),
+    "backfill_progress": _schema("chunk_start date, chunk_end date, sources string, finished_at timestamp"),
 }
 
 # Column order of each table as callers see it (partition column first, as built).
