@@ -61,8 +61,3 @@ def latest_snapshot(sheet: DataFrame, catalog_loads: DataFrame) -> DataFrame:
     """Rows of a catalog sheet at the newest committed file; older files are invisible."""
     newest = F.broadcast(newest_catalog_instant(catalog_loads))
     return sheet.join(newest, ["_loaded_at"], "left_semi").select(*sheet.columns)
-
-
-def snapshot_at(sheet: DataFrame, loaded_at) -> DataFrame:
-    """Rows of a catalog sheet loaded at one given instant (a column or literal)."""
-    return sheet.where(F.col("_loaded_at") == loaded_at)

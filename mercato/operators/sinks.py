@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,31 +45,23 @@ def replace_partitions(
     and merges light ones) and sorted by their key inside each file, so Parquet statistics
     let readers skip row groups.
     """
+    spark = df.sparkSession
     requested = sorted({_as_date(d) for d in dates})
     rows = df.where(F.col(partition).isin(*requested)) if requested else df.limit(0)
-    # The output is cached (memory and disk) so that finding its dates and writing it do
-    # not evaluate the plan twice; a lost executor recomputes only its share.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = {_as_date(r[0]) for r in rows.select(partition).distinct().collect()}
-        before = _dates_with_rows(df.sparkSession, path, df.schema, partition, requested)
-        # An explicit task count keeps small builds spread over all cores (one writer per
-        # date would create every partition folder in one task); a heavy date is still split.
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        (
-            rows.hint("rebalance", tasks, partition)
-            .sortWithinPartitions(partition, *sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-    finally:
-        rows.unpersist()
-    spark = df.sparkSession
-    # Dates that held rows before and produced none now keep their old files after a
-    # dynamic overwrite; they are the ones to clear.
-    stale = [d for d in sorted(before - written)]
+    before = _date_files(spark, path, df.schema, partition, requested)
+    (
+        balanced(rows, partition)
+        .sortWithinPartitions(partition, *sort_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+    after = _date_files(spark, path, df.schema, partition, requested)
+    # Every write names its files anew, so a date that still has its old file produced no
+    # rows now; it is the one to clear.
+    stale = [d for d in sorted(before) if after.get(d) == before[d]]
+    written = set(after) - set(stale)
     if stale:
         payload = T.StructType([f for f in df.schema.fields if f.name != partition])
         blank = spark.createDataFrame([], payload)
@@ -79,19 +71,29 @@ def replace_partitions(
     return empty
 
 
-def _dates_with_rows(spark: SparkSession, path: str, schema: T.StructType, partition: str, requested) -> set:
-    """Requested dates that currently hold rows in the table (partition column only, so
-    only file footers are read); an absent table has none."""
+def balanced(rows: DataFrame, partition: str) -> DataFrame:
+    """Rows brought together by partition value for a partitioned write.
+
+    An explicit task count keeps small writes spread over all cores (one writer would create
+    every partition folder alone); a heavy value is still split.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.hint("rebalance", tasks, partition)
+
+
+def _date_files(spark: SparkSession, path: str, schema: T.StructType, partition: str, requested) -> dict[dt.date, str]:
+    """The first file name of each requested date that holds rows (no column is read, only
+    file footers); an absent table has none."""
     if not requested:
-        return set()
+        return {}
     try:
         table = spark.read.schema(schema).parquet(path)
-        rows = table.where(F.col(partition).isin(*requested)).select(partition).distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return {}
         raise
-    return {_as_date(r[0]) for r in rows}
+    dated = table.where(F.col(partition).isin(*requested)).groupBy(partition)
+    return {_as_date(d): name for d, name in dated.agg(F.min("_metadata.file_name")).collect()}
 
 
 def rebuild_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
@@ -102,10 +104,10 @@ def rebuild_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None
 
 def append_rows(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Append rows to a table; existing files are never rewritten."""
-    writer = df.write.mode("append")
     if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
+        balanced(df, partition).write.mode("append").partitionBy(partition).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

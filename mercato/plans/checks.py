@@ -192,6 +192,36 @@ def row_conservation(shop: Shop, model: StarModel, start=None, end=None) -> Data
     )
 
 
+def quarantine_trend(shop: Shop, model: StarModel, start=None, end=None) -> DataFrame:
+    """Share of each week's landed rows that went to Quarantine, per entity and reason, and its
+    change against the week before (NULL without landed rows in that week).
+
+    Weeks start on Monday. A reason found anywhere in the range has a row in each of its
+    entity's weeks, so that a week without it shows zero.
+    """
+    landed = _union(
+        [
+            current_load_rows(getattr(shop, table), shop.shop_loads, start, end)
+            .groupBy(F.trunc("_business_date", "week").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("landed_rows"))
+            .withColumn("entity", F.lit(entity))
+            for entity, table, _ in ENTITY_TABLES
+        ]
+    )
+    key = ["week_start", "entity", "failure_reason"]
+    rejected = model.quarantine_counts.groupBy(
+        F.trunc("business_date", "week").alias("week_start"), "entity", "failure_reason"
+    ).agg(F.sum("_n").cast("long").alias("rows"))
+    weeks = landed.join(rejected.select("entity", "failure_reason").distinct(), "entity")
+    out = weeks.join(rejected, key, "left").fillna(0, ["rows"])
+    out = out.withColumn("share", F.col("rows") / F.col("landed_rows"))
+    by_week = Window.partitionBy("entity", "failure_reason").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    return out.select(
+        *key, "rows", "landed_rows", "share", F.when(follows, F.col("share") - F.lag("share").over(by_week)).alias("change")
+    )
+
+
 def _landed_counts(shop: Shop):
     frames = []
     for table, key in C.SHOP_TABLE_COUNT_KEYS.items():

@@ -9,11 +9,12 @@ Training and scoring are Spark ML pipelines, so both scale with the cluster.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.parsing import normalise_state
@@ -89,7 +90,42 @@ def train_late_delivery(features: DataFrame, train_end, seed: int = 7) -> Pipeli
             GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4, seed=seed),
         ]
     )
-    return pipeline.fit(train)
+    # Fitting reads its rows many times; without this, each time would start from the landed text.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
+def calibration(scored: DataFrame, folder: str, groups: int = 10) -> DataFrame:
+    """Predicted against observed lateness, from the lowest probabilities to the highest.
+
+    The rows are cut into groups whose sizes differ by at most one, larger ones first. They
+    are written to the folder in sorted order; a row's place is its place in its task's share
+    plus the rows of the shares before, so that no task sees them all.
+    """
+    ordered = scored.orderBy("probability", "business_date", "order_id").withColumn("_at", F.monotonically_increasing_id())
+    ordered.write.parquet(folder)
+    rows = scored.sparkSession.read.parquet(folder).withColumn("_share", F.shiftright("_at", 33))
+    sizes = rows.groupBy("_share").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        "_share", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all")
+    )
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    size, larger = F.floor(F.col("_all") / groups), F.col("_all") % groups
+    in_larger = larger * (size + 1)
+    group = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - in_larger) / F.greatest(size, F.lit(1)))
+    )
+    placed = rows.join(F.broadcast(sizes), "_share").withColumn("decile", (group + 1).cast("int"))
+    return placed.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if("label").alias("late_orders"),
+        (F.count_if("label") / F.count(F.lit(1))).alias("late_share"),
+    )
 
 
 def score_late_delivery(fitted: PipelineModel, features: DataFrame, train_end, end=None) -> DataFrame:

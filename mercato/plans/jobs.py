@@ -74,12 +74,8 @@ def build_silver(shop: Shop, wh: Warehouse, start, end, tables=SILVER_TABLES, da
 def build_facts(wh: Warehouse, start, end, dates=None) -> None:
     """Write the fact partitions of the range (or of `dates` in it) from the written Silver tables."""
     fact = gold.fact_order_items_from(wh.read("silver_order_items", start, end), wh.read("silver_orders", start, end))
-    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        requested = date_list(start, end) if dates is None else dates
-        replace_partitions(fact, wh.path("fact_order_items"), requested, SORT_KEYS["fact_order_items"])
-    finally:
-        fact.unpersist()
+    requested = date_list(start, end) if dates is None else dates
+    replace_partitions(fact, wh.path("fact_order_items"), requested, SORT_KEYS["fact_order_items"])
 
 
 def build_dimensions(shop: Shop, wh: Warehouse, calendar_start=C.CALENDAR_START, calendar_end=C.CALENDAR_END) -> None:
@@ -98,14 +94,15 @@ def report(wh: Warehouse, start=None, end=None) -> DataFrame:
 def publish_report_view(wh: Warehouse, name: str = "daily_revenue_by_category") -> None:
     """Publish the report as a SQL view over the written fact and product dimension.
 
-    The view keeps its SQL text and is resolved again on every read, so it always sees the
-    newest fact partitions and the current catalog (a dimension rebuild restates old
-    dates without touching the fact).
+    The view is kept in the session's catalog, so other sessions can read it by name. It keeps
+    its SQL text and is resolved again on every read, so it always sees the newest fact
+    partitions and the current catalog (a dimension rebuild restates old dates without
+    touching the fact). Publishing under the same name again replaces it.
     """
     fact, dim = wh.path("fact_order_items"), wh.path("dim_product")
     wh.spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        CREATE OR REPLACE VIEW {name} AS
         SELECT f.business_date AS business_date,
                coalesce(nullif(d.product_category, ''), '{C.UNCATEGORIZED}') AS product_category,
                CAST(sum(f.price) AS DECIMAL(28,2)) AS revenue,

@@ -352,27 +352,26 @@ def review_score_vs_late_delivery(model: StarModel, reviews: DataFrame) -> DataF
 
 def dim_customer(model: StarModel, customers: DataFrame) -> DataFrame:
     """Customer dimension keyed by the person, with order activity and current location."""
-    ids = customers.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("customer_ids"))
-    orders = model.silver_orders.select("customer_id", "order_id", "purchased_at").join(
-        customers.select("customer_id", "customer_unique_id"), "customer_id"
-    )
-    activity = orders.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.min("purchased_at").alias("first_purchase_at"),
-        F.max("purchased_at").alias("last_purchase_at"),
+    activity = model.silver_orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.min("purchased_at").alias("_first"), F.max("purchased_at").alias("_last")
     )
     # Location comes from the customer row of the person's latest purchase (ties: smallest
-    # customer id), else from the person's smallest customer id.
-    latest_per_id = model.silver_orders.groupBy("customer_id").agg(F.max("purchased_at").alias("_last"))
-    located = customers.join(latest_per_id, "customer_id", "left")
-    person_last = located.groupBy("customer_unique_id").agg(F.max("_last").alias("_person_last"))
-    candidates = located.join(person_last, "customer_unique_id").where(
-        F.col("_person_last").isNull() | (F.col("_last") == F.col("_person_last"))
-    )
-    loc = candidates.groupBy("customer_unique_id").agg(
-        F.min_by(F.struct("customer_zip_code_prefix", "customer_city", "customer_state"), "customer_id").alias("_loc")
+    # customer id), else from the person's smallest customer id. Days and seconds of the
+    # wall clock are negated, so that the latest purchase is the smallest.
+    last = F.col("_last")
+    clock = F.hour(last) * 3600 + F.minute(last) * 60 + F.date_part(F.lit("second"), last)
+    latest = F.struct(last.isNull(), -F.unix_date(F.to_date(last)), -clock, "customer_id")
+    out = (
+        customers.join(activity, "customer_id", "left")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("customer_ids"),
+            F.sum("_orders").alias("orders"),
+            F.min("_first").alias("first_purchase_at"),
+            F.max("_last").alias("last_purchase_at"),
+            F.min_by(F.struct("customer_zip_code_prefix", "customer_city", "customer_state"), latest).alias("_loc"),
+        )
     )
-    out = ids.join(activity, "customer_unique_id", "left").join(loc, "customer_unique_id", "left")
     return out.select(
         "customer_unique_id",
         F.col("customer_ids").cast("long"),

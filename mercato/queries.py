@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.contracts import SHOP_TABLE_COUNT_KEYS
 from mercato.operators.loads import current_load_rows, latest_snapshot
 from mercato.operators.sinks import rebuild_table
 from mercato.plans import checks, gold, jobs, reports, silver
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.session import fresh_dir
+from mercato.sources.extract import LandedTables
 from mercato.sources.shop import read_shop
 
 
@@ -212,6 +214,38 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quarantine_summary(m.shop, m)
 
 
+def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return checks.quarantine_trend(m.shop, m)
+
+
+def store_landed_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed tables written anew, stored apart by business date, with each month's rows and loads."""
+    shop = read_shop(spark, folder)
+    landed = LandedTables(spark, fresh_dir(spark, "landed"))
+    for table in SHOP_TABLE_COUNT_KEYS:
+        landed.append(table, getattr(shop, table))
+    return landed.months()
+
+
+def publish_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as another session reads it by name: published over the catalog file before
+    the newest, and read after the product dimension was rebuilt from the newest."""
+    shop = read_shop(spark, folder)
+    start, end = jobs.history_bounds(shop)
+    checks.require_loads(shop, start, end)
+    wh = _warehouse(spark)
+    jobs.build_silver(shop, wh, start, end, tables=("silver_orders", "silver_order_items"))
+    jobs.build_facts(wh, start, end)
+    jobs.build_dimensions(shop, wh)
+    previous = silver.catalog_dimension_before_newest(shop)
+    if not previous.isEmpty():
+        rebuild_table(previous, wh.path("dim_product"), ["product_id"])
+    jobs.publish_report_view(wh, "daily_revenue_by_category")
+    jobs.build_dimensions(shop, wh)
+    return spark.newSession().table("daily_revenue_by_category")
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return checks.load_audit(read_shop(spark, folder))
 
@@ -401,3 +435,10 @@ def late_delivery_model(spark: SparkSession, folder: str, train_end: str = "2018
     path = fresh_dir(spark, "late-delivery-model")
     fitted.write().save(path)
     return features.score_late_delivery(PipelineModel.load(path), feats, train_end)
+
+
+def late_delivery_calibration(spark: SparkSession, folder: str, train_end: str = "2018-03-31") -> DataFrame:
+    """Predicted against observed lateness of the orders that the model was not trained on."""
+    from mercato.plans import features
+
+    return features.calibration(late_delivery_model(spark, folder, train_end), fresh_dir(spark, "scored-orders"))

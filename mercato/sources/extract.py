@@ -11,6 +11,7 @@ manifest row is what commits the load.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,19 @@ class LandedTables:
     def read(self, table: str) -> DataFrame:
         from mercato.sources.shop import TABLE_SCHEMAS
 
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        schema = TABLE_SCHEMAS[table]
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append landed rows, stored apart by business date: reading a date reads no other's files."""
+        append_rows(rows, self.path(table), "_business_date")
+
+    def months(self) -> DataFrame:
+        """Landed rows and loads of each table and month."""
+        month = F.trunc("_business_date", "month").alias("month")
+        counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct("_business_date", "_loaded_at").alias("loads")]
+        tables = [self.read(t).groupBy(F.lit(t).alias("table_name"), month).agg(*counts) for t in C.SHOP_TABLE_COUNT_KEYS]
+        return reduce(DataFrame.unionByName, tables)
 
 
 def _as_text(df: DataFrame, columns) -> DataFrame:
@@ -91,7 +104,7 @@ def extract_shop(
     counts = {}
     for table, (rows, key) in tables.items():
         rows = rows.withColumn("_loaded_at", F.lit(instant).cast("timestamp")).persist()
-        append_rows(rows, landed.path(table))
+        landed.append(table, rows)
         counts[key] = rows.groupBy("_business_date").agg(F.count(F.lit(1)).alias("n"))
         counts[key] = spark.createDataFrame(counts[key].collect(), "_business_date date, n long")
         rows.unpersist()
@@ -107,7 +120,7 @@ def reload_dates(shop: Shop, landed: LandedTables, start, end, instant) -> DataF
         rows = current_load_rows(getattr(shop, table), shop.shop_loads, start, end).withColumn(
             "_loaded_at", F.lit(instant).cast("timestamp")
         ).persist()
-        append_rows(rows, landed.path(table))
+        landed.append(table, rows)
         counts[key] = spark.createDataFrame(
             rows.groupBy("_business_date").agg(F.count(F.lit(1)).alias("n")).collect(), "_business_date date, n long"
         )

@@ -1,9 +1,9 @@
 """Maintain the newest committed landed row per order from two file streams.
 
-Landed rows and manifest rows arrive independently and in any order. A stream-stream
-inner join on (business date, load instant) releases a landed row as soon as both it and
-a manifest row committing its load have arrived, whichever came first; the released rows
-go to an append-only file sink. A second query keeps per-order state with a streaming
+Landed rows and manifest rows arrive independently and in any order. One query writes both
+to a table of arrivals, batch by batch, and releases a landed row as soon as both it and a
+manifest row committing its load have arrived, whichever came first. It keeps no state: what
+waits for its commit waits in the table. A repeated batch overwrites itself. A second query keeps per-order state with a streaming
 aggregation: the best row under the newest-load ordering (see
 ``mercato.plans.silver.latest_row_per_key``). Each update is appended with its batch id,
 and readers take every order's last update. Both queries checkpoint, so a restart resumes
@@ -14,26 +14,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato import contracts as C
 from mercato.functions.parsing import parse_timestamp
 from mercato.operators.copies import rank_key
 from mercato.plans.silver import ORDER_TIE_BREAK
 
+LOAD = ["_business_date", "_loaded_at"]
 LATEST_COLUMNS = ("order_id", "business_date", "loaded_at", "customer_id", "order_status", "order_purchase_timestamp")
 
 
-def committed_stream(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Landed rows released once a manifest row commits their load (stream-stream join)."""
-    commits = manifest.select(
-        F.col("_business_date").alias("_m_date"), F.col("_loaded_at").alias("_m_loaded_at")
-    )
-    joined = landed.join(
-        commits,
-        (landed["_business_date"] == commits["_m_date"]) & (landed["_loaded_at"] == commits["_m_loaded_at"]),
-        "inner",
-    )
-    return joined.drop("_m_date", "_m_loaded_at")
+def release_batch(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Landed rows that a batch makes visible.
+
+    arrived: all rows so far with their `_batch`; `_commit` marks manifest rows. A batch
+    releases its own rows of committed loads, and earlier rows of loads first committed now.
+    """
+    commits = arrived.where("_commit").groupBy(*LOAD).agg(F.min("_batch").alias("_first"))
+    new = commits.where(F.col("_first") == batch_id).drop("_first")
+    # One value per business date; pushed into the scan, it skips the files of other dates.
+    dates = [r[0] for r in new.select("_business_date").distinct().collect()]
+    rows = arrived.where("NOT _commit")
+    own = rows.where(F.col("_batch") == batch_id).join(commits, LOAD, "left_semi")
+    earlier = rows.where((F.col("_batch") < batch_id) & F.col("_business_date").isin(*dates)).join(new, LOAD, "left_semi")
+    return own.unionByName(earlier).drop("_commit", "_batch")
 
 
 def best_row_per_order(rows: DataFrame) -> DataFrame:
@@ -61,17 +66,18 @@ def best_row_per_order(rows: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"_w.p.{c}").alias(c) for c in LATEST_COLUMNS[1:]])
 
 
-def start_release(landed: DataFrame, manifest: DataFrame, released_path: str, checkpoint: str):
-    """Query 1: committed landed rows to an append-only Parquet sink."""
-    return (
-        committed_stream(landed, manifest)
-        .writeStream.format("parquet")
-        .option("path", released_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_release(landed: DataFrame, manifest: DataFrame, arrived_path: str, released_path: str, checkpoint: str):
+    """Query 1: both streams to a table of arrivals, and committed landed rows to another."""
+    commits = manifest.select(*LOAD, F.lit(True).alias("_commit"))
+    both = landed.withColumn("_commit", F.lit(False)).unionByName(commits, allowMissingColumns=True)
+    schema = T.StructType([*both.schema.fields, T.StructField("_batch", T.LongType())])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.sortWithinPartitions("_commit", "_business_date").write.mode("overwrite").parquet(f"{arrived_path}/_batch={batch_id}")
+        arrived = batch.sparkSession.read.schema(schema).parquet(arrived_path)
+        release_batch(arrived, batch_id).write.mode("overwrite").parquet(f"{released_path}/_batch={batch_id}")
+
+    return both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_latest(released: DataFrame, updates_path: str, checkpoint: str):

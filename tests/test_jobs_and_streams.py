@@ -108,6 +108,7 @@ def test_latest_row_stream_waits_for_commits(spark, scratch):
     latest.start_release(
         _file_stream(spark, shop.landed_orders, scratch + "-l", 2),
         _file_stream(spark, shop.shop_loads, scratch + "-m", 2),
+        scratch + "-arrived",
         released,
         scratch + "-c1",
     ).awaitTermination()
@@ -144,7 +145,7 @@ def test_published_view_restates_after_a_catalog_rebuild(spark, scratch):
     jobs.build_dimensions(mini.shop(spark), wh)
     after = {
         (r.product_category, r.revenue)
-        for r in spark.table("report_view_test").where(F.col("business_date") == D).collect()
+        for r in spark.newSession().table("report_view_test").where(F.col("business_date") == D).collect()
     }
     from decimal import Decimal
 
