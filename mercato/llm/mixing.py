@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from mercato.llm.common import saved
 
-VOCABULARY = 2000
+#: A word is used if it makes up at least this part (one in so many) of all labelled words,
+#: which at most this many words can.
+VOCABULARY = 10_000
 
 
 def _words(text: str) -> Column:
@@ -40,8 +42,9 @@ def fit(labelled: DataFrame, domains: list[str], text: str = "text", label: str
     drawn = rows.filter(part < texts / max(1, rows.count()))
     counts = [F.sum(F.when(F.col("domain") == d, 1.0).otherwise(0.0)).alias(f"d{i}") for i, d in enumerate(domains)]
     seen = drawn.select("domain", F.explode(_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), *counts)
-    seen = saved(seen.orderBy(F.desc("n"), "word").limit(VOCABULARY), "vocabulary")
-    total = seen.agg(*(F.sum(f"d{i}").alias(f"d{i}") for i in range(len(domains)))).first()
+    seen = saved(seen, "words")
+    total = seen.agg(*(F.sum(f"d{i}").alias(f"d{i}") for i in range(len(domains))), F.sum("n").alias("n")).first()
+    seen = seen.filter(F.col("n") * VOCABULARY >= (total["n"] or 0))
     own = drawn.agg(*counts).first()
     logs = [F.log((F.col(f"d{i}") + 0.5) / F.lit((total[i] or 0.0) + 0.5 * VOCABULARY)).alias(f"d{i}") for i in range(len(domains))]
     prior = [F.log(F.lit((own[i] or 0.0) + 1.0) / F.lit(sum(x or 0.0 for x in own) + len(domains))).alias(f"d{i}") for i in range(len(domains))]
