@@ -6,7 +6,8 @@ one flat array. Each round finds every adjacent pair's rank by binary search ove
 keys and merges the lowest-ranked pair of every word at once.
 
 Null and empty texts give an empty list of ids; an empty or null list decodes to an empty text.
-Repeated rows are encoded like any others, and extra columns pass through unchanged.
+Repeated rows are encoded like any others. Extra columns pass through unchanged, but for one with
+the name of the result, which the result replaces.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from mercato.llm.common import text_blocks
+from mercato.llm.common import other_fields, text_blocks
 
 # White space as Unicode defines it; \s of Python's engines also holds some control characters.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 NONE = np.iinfo(np.int64).max
 #: Distinct chunks (words with their punctuation) that a worker remembers before it starts afresh.
 REMEMBERED_CHUNKS = 300_000
@@ -172,18 +173,14 @@ def _vocabulary(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def _added(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    if name in df.columns:
-        raise ValueError(f"the input has a column {name} already; choose another output name")
-    return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+def _added(fields: list[T.StructField], name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*fields, T.StructField(name, kind)])
 
 
 def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", keep_text: bool = True) -> DataFrame:
     """The rows with the token ids of each whole text; keep_text=False drops the text column."""
     shared = _vocabulary(df, vocabulary)
-    schema = _added(df, ids, T.ArrayType(T.IntegerType(), False))
-    if not keep_text:
-        schema = T.StructType([f for f in schema.fields if f.name != text])
+    kept = other_fields(df, ids) if keep_text else other_fields(df, ids, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared)
@@ -191,15 +188,15 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
             flat, counts = coder.encode(texts)
             offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))
-            kept = {n: c for n, c in zip(part.schema.names, part.columns, strict=True) if keep_text or n != text}
-            yield pa.RecordBatch.from_arrays([*kept.values(), lists], [*kept, ids])
+            yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), lists], [*(f.name for f in kept), ids])
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, _added(kept, ids, T.ArrayType(T.IntegerType(), False)))
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """The rows with the text that each list of token ids decodes to."""
     shared = _vocabulary(df, vocabulary)
+    kept = other_fields(df, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared)
@@ -207,6 +204,6 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decode
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = pa.array([coder.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in part.column(ids)], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), texts], [*(f.name for f in kept), text])
 
-    return df.mapInArrow(run, _added(df, text, T.StringType()))
+    return df.mapInArrow(run, _added(kept, text, T.StringType()))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.session import fresh_dir
 
@@ -33,6 +34,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tupl
             yield part, [t or "" for t in part.column(column).to_pylist()]
 
 
+def other_fields(df: DataFrame, *names: str) -> list[T.StructField]:
+    """The fields of a table without those of the given names, upper and lower case being one."""
+    left_out = {n.lower() for n in names}
+    return [f for f in df.schema.fields if f.name.lower() not in left_out]
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo the number of folds."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

@@ -5,8 +5,9 @@ gets the language of the centroid with the largest cosine. It is rejected if tha
 below what the centroid's own training texts reach, if it is null, or if it has no letter.
 
 The classifier is fitted by the driver to a bounded sample of labelled texts (texts_per_language
-of each language) and broadcast; every text is then classified whole. Rows without a text or a
-label are not learned from. Without any labelled text every text is undetermined and rejected.
+of each language, copies counting once) and broadcast; every text is then classified whole. Rows
+without a text or a label are not learned from. Without any labelled text every text is
+undetermined and rejected. Input columns with the names of results are replaced by them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm.common import text_blocks
+from mercato.llm.common import other_fields, text_blocks
 from mercato.llm.grams import grams, letter_codes
 
 UNDETERMINED = "und"
@@ -84,7 +85,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_
     for name, n in sizes.items():
         chance = F.when(F.col("label") == name, texts_per_language / n).otherwise(chance)
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), 1_000_000) / 1e6
-    sample = [(r["label"], _counts(r["text"])) for r in rows.filter(drawn < chance).toLocalIterator()]
+    sample = [(r["label"], _counts(r["text"])) for r in rows.filter(drawn < chance).distinct().toLocalIterator()]
     sample = [(name, x) for name, x in sample if x.any()]
     if not sample:
         return Centroids(np.zeros((0, 1)), [], np.zeros(0), np.zeros(1))
@@ -105,11 +106,9 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_
 
 def identify(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame:
     """The rows, their text left out, with lang_pred, score and accepted."""
-    if clash := {"lang_pred", "score", "accepted"} & set(docs.columns):
-        raise ValueError(f"the input has columns {sorted(clash)} already")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema.fields if f.name != text]
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())]
+    kept = other_fields(docs, text, *(f.name for f in added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text):

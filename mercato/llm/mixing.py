@@ -102,8 +102,11 @@ def rates(
 
 
 def mixed(docs: DataFrame, rated: DataFrame, key: str) -> DataFrame:
-    """The documents, each as often as its rate says; fractions are decided by a hash of the key."""
+    """The documents, each as often as its rate says; fractions are decided by a hash of the key.
+
+    Documents that share a key, or have none, share the largest of their rates.
+    """
     chance = F.pmod(F.xxhash64(key, F.lit("mix")), 1_000_000) / 1e6
-    copies = rated.select(F.col(key).alias("_key"), F.floor(F.col("rate") + chance).cast("int").alias("_copies")).groupBy("_key").agg(F.max("_copies").alias("_copies"))
-    met = docs.join(copies, F.col(key).eqNullSafe(F.col("_key"))).filter("_copies > 0")
-    return met.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    copies = rated.select(F.col(key).alias("rated"), F.floor(F.col("rate") + chance).cast("int").alias("copies")).groupBy("rated").agg(F.max("copies").alias("copies"))
+    met = docs.select(F.col(key).alias("key"), F.struct("*").alias("doc")).join(copies, F.col("key").eqNullSafe(F.col("rated"))).filter("copies > 0")
+    return met.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.bpe import _coder, _vocabulary
-from mercato.llm.common import text_blocks
+from mercato.llm.common import other_fields, text_blocks
 
 GROUP = ("source", "lang", "tokenizer")
 DELTA = "batch string, attempt string, source string, lang string, tokenizer string, texts long, tokens long"
@@ -29,9 +29,9 @@ COMMIT = "batch string, attempt string, committed timestamp"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """The rows, their text left out, with the n_tokens of each whole text."""
+    """The rows, their text left out, with the n_tokens of each whole text (in place of an older column)."""
     shared = _vocabulary(docs, vocabulary)
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = other_fields(docs, text, "n_tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared)

@@ -6,8 +6,10 @@ which corrects for the toxic texts among the unlabelled ones. When the second pa
 zero, the step goes the other way, so that the classifier can't overfit to it.
 
 The driver fits it with numpy to bounded samples (toxic_texts, unlabelled_texts) and broadcasts
-it; every text is then scored whole. Null and empty texts get the score of a text without any
-known word. Without toxic examples every score is the prior.
+it; every text is then scored whole. Copies of a text count once in a sample, so that a passage
+that was copied often is no evidence. Null and empty texts get the score of a text without any
+known word. Without toxic examples every score is the prior. An input column named score is
+replaced by the result.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm.common import text_blocks
+from mercato.llm.common import other_fields, text_blocks
 from mercato.llm.grams import beginnings, letter_codes
 
 BITS = 20
@@ -79,7 +81,7 @@ def fit(
 ) -> Classifier:
     """A classifier from toxic texts, unlabelled texts, and the share of toxic ones among the latter.
 
-    About toxic_texts and unlabelled_texts of them are used, drawn by a hash of the text. Words
+    At most about toxic_texts and unlabelled_texts of them are used, drawn by a hash of the text. Words
     whose lead among toxic texts is weaker than the evidence (in nats) are not used.
     """
     prior = float(np.clip(prior, 1e-4, 0.9))
@@ -87,9 +89,13 @@ def fit(
     def drawn(df: DataFrame, most: int) -> list[str]:
         df = df.filter(F.col(text).isNotNull()).select(text)
         part = F.pmod(F.xxhash64(text, F.lit("sample")), 1_000_000) / 1e6
-        return [r[0] for r in df.filter(part < most / max(1, df.count())).toLocalIterator()]
+        return [r[0] for r in df.filter(part < most / max(1, df.count())).distinct().toLocalIterator()]
 
-    positive, other = drawn(toxic, toxic_texts), drawn(unlabelled, unlabelled_texts)
+    return learned(drawn(toxic, toxic_texts), drawn(unlabelled, unlabelled_texts), prior, evidence)
+
+
+def learned(positive: list[str], other: list[str], prior: float, evidence: float) -> Classifier:
+    """The classifier of some toxic and some unlabelled texts."""
     if not positive or not other:
         return Classifier(np.full(1 << BITS, -1), np.zeros(1, np.float32), float(np.log(prior / (1 - prior))))
 
@@ -121,10 +127,8 @@ def fit(
 
 def score(docs: DataFrame, model: Classifier, text: str = "text") -> DataFrame:
     """The rows, their text left out, with the toxicity score of each whole text (0 to 1)."""
-    if "score" in docs.columns:
-        raise ValueError("the input has a column score already")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [f for f in docs.schema.fields if f.name != text]
+    kept = other_fields(docs, text, "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text):

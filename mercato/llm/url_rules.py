@@ -8,7 +8,8 @@ nested hosts. Of the stacked rules whose path starts the URL's path, the longest
 The URLs are not shuffled, so a host may hold any share of them. Rules are sent to the tasks in
 sorted blocks of at most RULES_AT_ONCE; each further block is one more sweep.
 
-A null URL, or one without ://, has an empty host and path and fits no rule.
+A null URL, or one without ://, has an empty host and path and fits no rule. Input columns with
+the names of results are replaced by them.
 """
 
 from __future__ import annotations
@@ -80,11 +81,16 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
     with its path.
     """
     added = ["host", "path", "rule", "verdict"]
-    if clash := set(added) & set(pages.columns):
-        raise ValueError(f"the input has columns {sorted(clash)} already")
     host, path = host_and_path(url)
-    rows = pages.withColumns({"host": host, "path": path, "rule": F.lit(None).cast("string"), "verdict": F.lit(default), "_length": F.lit(-1)})
-    rows = rows.withColumn("_key", host_key(F.col("host"))).sortWithinPartitions("_key")
+    rows = pages.select(
+        F.struct("*").dropFields(*added).alias("page"),
+        host_key(host).alias("key"),
+        host.alias("host"),
+        path.alias("path"),
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(default).alias("verdict"),
+        F.lit(-1).alias("length"),
+    ).sortWithinPartitions("key")
     schema = T.StructType(rows.schema.fields)
     for f in schema.fields:
         f.nullable = True
@@ -92,7 +98,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
     ordered = keyed.filter("host IS NOT NULL").orderBy("key", "path", "verdict").toLocalIterator()
     while block := [tuple(r) for r in islice(ordered, RULES_AT_ONCE)]:
         rows = rows.mapInArrow(_sweeping(rows.sparkSession.sparkContext.broadcast(block)), schema)
-    return rows.drop("_length", "_key")
+    return rows.select("page.*", *added)
 
 
 def _sweeping(shared):
@@ -100,14 +106,14 @@ def _sweeping(shared):
         sweep = Sweep(shared.value)
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            names = ("_key", "path", "_length", "rule", "verdict")
+            names = ("key", "path", "length", "rule", "verdict")
             found = []
             for key, path, length, rule, verdict in zip(*(columns[n].to_pylist() for n in names), strict=True):
                 sweep.advance(key)
                 best = sweep.longest(path) if key != "," else None
                 found.append(best if best and best[0] > length else (length, rule, verdict))
             new = list(zip(*found, strict=True)) or [[], [], []]
-            columns |= {"_length": pa.array(new[0], pa.int32()), "rule": pa.array(new[1], pa.string()), "verdict": pa.array(new[2], pa.string())}
+            columns |= {"length": pa.array(new[0], pa.int32()), "rule": pa.array(new[1], pa.string()), "verdict": pa.array(new[2], pa.string())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run

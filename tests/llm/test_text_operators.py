@@ -44,8 +44,8 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert r.ids == expected and r.extra == "kept"
         assert r.decoded == known.decode(expected, skip_special_tokens=False)
     assert bpe.encode(frame(spark, ["a"]).limit(0), path).count() == 0
-    with pytest.raises(ValueError):
-        bpe.encode(frame(spark, ["a"]), path, ids="extra")
+    replaced = bpe.encode(frame(spark, ["a"]), path, ids="extra").first()
+    assert replaced.extra == known.encode("a", add_special_tokens=False).ids
 
 
 def brute_fingerprint(text):
