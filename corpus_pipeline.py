@@ -3,6 +3,9 @@
 STAGES lists the stages in order. Each takes the session, the documents that its predecessor kept
 and the folder of the input tables, from which classifiers learn. run() writes each stage's result
 to the shared folder and hands it on, so that a failed stage starts from its predecessor's table.
+
+Stages keep a document's row whole, as one value next to what they add, so that no column of the
+documents can clash with theirs. Documents without an id are kept like others.
 """
 
 from __future__ import annotations
@@ -16,21 +19,28 @@ from mercato.llm.common import read_table, saved
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents teach; a missing lang is filled in."""
-    judged = language.identify(docs.withColumn("_text", F.col("text")), queries.language_model(spark, sf_dir), "_text")
-    kept = judged.filter("accepted").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return kept.select(*docs.columns)
+    judged = language.identify(docs.select(F.struct("*").alias("doc"), "text"), queries.language_model(spark, sf_dir))
+    named = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
+    return judged.filter("accepted").select(named.alias("doc")).select("doc.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
-    scored = toxicity.score(docs.withColumn("_text", F.col("text")), queries.toxicity_model(spark, sf_dir), "_text")
-    return scored.filter("score < 0.5").select(*docs.columns)
+    scored = toxicity.score(docs.select(F.struct("*").alias("doc"), "text"), queries.toxicity_model(spark, sf_dir))
+    return scored.filter("score < 0.5").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash_groups.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by their place in the table, as ids may be missing or repeated; docs must
+    be a written table, whose rows keep their places.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.monotonically_increasing_id().alias("place"))
+    rows = docs.select(own.alias("own"), F.struct("*").alias("doc"), "text")
+    groups = simhash_groups.near_duplicate_groups(rows, "own")
+    first = groups.filter("own.place = component_id.place").select("own.place")
+    return rows.select("own.place", "doc").join(first, "place", "left_semi").select("doc.*")
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
