@@ -426,33 +426,30 @@ def order_payment_balance(model: StarModel) -> DataFrame:
 
 
 def source_constraints(customers: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Key and not-null constraints of the typed shop sources, one row per constraint."""
+    """Key and not-null constraints of the typed shop sources, one row per constraint.
+
+    Each table is read once: rows are counted per key, and the counts then answer every check.
+    """
     tables = {"shop_customers": customers, "shop_sellers": sellers, "shop_reviews": reviews}
     frames = []
-    for table, column, kind in C.SOURCE_CONSTRAINTS:
-        df = tables[table]
-        if kind == "not_null":
-            v = df.agg(F.count_if(F.col(column).isNull()).alias("violations"))
-        else:
-            v = (
-                df.where(F.col(column).isNotNull())
-                .groupBy(column)
-                .count()
-                .where(F.col("count") > 1)
-                .agg(F.count(F.lit(1)).alias("violations"))
-            )
-        frames.append(
-            v.select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(kind).alias("check_kind"),
-                F.col("violations").cast("long"),
-            )
-        )
+    for table, df in tables.items():
+        checks = [(column, kind) for name, column, kind in C.SOURCE_CONSTRAINTS if name == table]
+        keys = [column for column, kind in checks if kind == "unique"]
+        missing = [F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c, kind in checks if kind == "not_null"]
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), *missing)
+        violations = [
+            F.sum(f"missing_{c}") if kind == "not_null" else F.count_if(F.col(c).isNotNull() & (F.col("copies") > 1))
+            for c, kind in checks
+        ]
+        totals = per_key.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(f"v{i}") for i, v in enumerate(violations)])
+        rows = [
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(kind).alias("check_kind"), F.col(f"v{i}").alias("violations"))
+            for i, (c, kind) in enumerate(checks)
+        ]
+        frames.append(totals.select(F.inline(F.array(*rows))))
     return _union(frames)
 
 
-
 def reconciliation_exit_status(reconciliation: DataFrame) -> int:
     """Process exit status for a scheduler: 0 when source and Gold Revenue match, else 1."""
     row = reconciliation.select("matches").first()

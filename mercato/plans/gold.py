@@ -41,8 +41,12 @@ def dim_product_from(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_order_items_from(silver_items: DataFrame, silver_orders: DataFrame) -> DataFrame:
     """Valid items of valid orders with the order's status and the Revenue flag."""
     orders = silver_orders.select("business_date", "order_id", "order_status")
-    joined = silver_items.join(orders, ["business_date", "order_id"], "inner")
-    return joined.select(
+    return fact_rows(silver_items.join(orders, ["business_date", "order_id"], "inner"))
+
+
+def fact_rows(items: DataFrame) -> DataFrame:
+    """Fact rows from valid items that carry their order's status."""
+    return items.select(
         "business_date",
         "order_id",
         "order_item_id",

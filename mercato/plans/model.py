@@ -89,7 +89,8 @@ class StarModel:
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return gold.fact_order_items_from(self.silver_order_items, self.silver_orders)
+        """Valid items know their order's status from the parent check, so no second join is needed."""
+        return gold.fact_rows(silver.silver_order_items_from(silver.valid_only(self.item_winners), "order_status"))
 
     @cached_property
     def revenue_items(self) -> DataFrame:

@@ -291,7 +291,7 @@ def silver_orders_from(judged_orders: DataFrame) -> DataFrame:
     )
 
 
-def silver_order_items_from(judged_items: DataFrame) -> DataFrame:
+def silver_order_items_from(judged_items: DataFrame, *more: str) -> DataFrame:
     return _accepted(judged_items).select(
         "business_date",
         "order_id",
@@ -300,6 +300,7 @@ def silver_order_items_from(judged_items: DataFrame) -> DataFrame:
         "seller_id",
         F.col("price_amount").alias("price"),
         F.col("freight_amount").alias("freight"),
+        *more,
     )
 
 
@@ -497,7 +498,7 @@ def order_winners(shop: Shop, start=None, end=None) -> DataFrame:
 
 def _winner_parents(orders: DataFrame) -> DataFrame:
     return orders.select(
-        "business_date", "order_id", F.lit(True).alias("_has_parent"), F.col(FIRST_REASON).alias("_parent_reason")
+        "business_date", "order_id", "order_status", F.lit(True).alias("_has_parent"), F.col(FIRST_REASON).alias("_parent_reason")
     )
 
 
