@@ -7,8 +7,7 @@ within its power of two. A word's probability mixes its share after the word bef
 overall; the mixing weights depend on how frequent the word before is, and are fitted to training
 texts with each pair left out of its own count.
 
-The filter is broadcast. Its size is known before it is built: pairs below the smallest count at
-which it fits into filter_bytes stay out, and such pairs fall back to single words.
+The filter is broadcast. It holds every word and pair, so its size grows with them.
 
 Next to the model's score stands an exact one from single words with add-0.1 smoothing. Counts of
 the most frequent words (a bounded table) are broadcast; the other words of each text meet their
@@ -197,8 +196,8 @@ class CountFilter:
         return found
 
 
-def _filter_shards(counts: DataFrame, least_level: int) -> dict[int, bytes]:
-    """The bits of each shard, from all words and the pairs of at least that level."""
+def _filter_shards(counts: DataFrame) -> dict[int, bytes]:
+    """The bits of each shard, from all words and pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
@@ -214,19 +213,18 @@ def _filter_shards(counts: DataFrame, least_level: int) -> dict[int, bytes]:
             return pa.RecordBatch.from_pydict({"shard": pa.array([at], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
         for batch in batches:
-            for size, shard, keys, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for shard, keys, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if held and at != shard:
                     yield out()
                     held = []
                 at = shard
-                keys, levels = np.cumsum(unpacked(keys), dtype=np.uint64), levels_of(unpacked(found))
-                kept = levels >= (least_level if size == 2 else 1)
-                held.append((keys[kept], levels[kept]))
+                held.append((np.cumsum(unpacked(keys), dtype=np.uint64), levels_of(unpacked(found))))
         if held:
             yield out()
 
-    dealt = counts.repartition("shard").sortWithinPartitions("shard")
-    return {r.shard: bytes(r.bits) for r in dealt.mapInArrow(run, "shard int, bits binary").collect()}
+    dealt = counts.select("shard", "keys", "counts").repartition("shard").sortWithinPartitions("shard")
+    built = saved(dealt.mapInArrow(run, "shard int, bits binary"), "filter")
+    return {r.shard: bytes(r.bits) for r in built.toLocalIterator()}  # in parts: the whole may exceed what one job may return
 
 
 @dataclass
@@ -293,23 +291,20 @@ def _unpacked_words(counts: DataFrame, low: int, high: float) -> DataFrame:
 
 
 def train(
-    texts: DataFrame, text: str = "text", filter_bytes: int = 128 << 20, frequent_words: int = 500_000, tuning_texts: int = 500
+    texts: DataFrame, text: str = "text", frequent_words: int = 500_000, tuning_texts: int = 500
 ) -> tuple[Model, DataFrame]:
     """The model of the texts, and word and count of all words that it doesn't count exactly.
 
-    filter_bytes bounds the filter, frequent_words the table of exact counts. tuning_texts is how
-    many texts the mixing weights are fitted to.
+    frequent_words bounds the table of exact counts. tuning_texts is how many texts the mixing
+    weights are fitted to.
     """
     counts = saved(ngram_counts(texts, text), "ngram-counts")
-    found = _histogram(counts)
-    level = np.arange(LEVELS + 1)
-    words, pairs = found[1][0] * level, found[2][0] * level
-    least = next(q for q in range(1, LEVELS + 2) if q > LEVELS or (words.sum() + pairs[q:].sum()) * BITS_PER_ENTRY / 8 <= filter_bytes)
+    found = _histogram(counts.filter("size = 1"))
     common = next(q for q in range(1, LEVELS + 2) if found[1][0][q:].sum() <= frequent_words)
     low = 1 << (common - 1)
     table = _unpacked_words(counts, low, math.inf).toPandas().sort_values("word", key=lambda s: s.to_numpy().view(np.uint64))
     model = Model(
-        CountFilter(_filter_shards(counts, least)),
+        CountFilter(_filter_shards(counts)),
         table["word"].to_numpy(np.int64).view(np.uint64),
         table["count"].to_numpy(np.int64),
         int(found[1][1].sum()),

@@ -104,6 +104,14 @@ def test_language_model_counts_equal_brute_force(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_a_large_filter_holds_every_word_pair(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "BITS_PER_ENTRY", 1_500_000)  # few words make a filter of over 128 MB
+    texts = made_up(6, 20, ["ba", "do", "fi"])
+    model, _ = bloom_lm.train(frame(spark, texts))
+    assert model.filter.blocks.nbytes > 128 << 20
+    assert all(model.filter.levels(bloom_lm.pairs_of(bloom_lm.words_of(t))).all() for t in texts)
+
+
 def test_languages_are_told_apart_and_strangers_rejected(spark):
     kinds = {"north": ["sk", "jo", "rn", "å", "ve"], "south": ["la", "mo", "ci", "ò", "za"]}
     rows = [(k, t) for k, s in kinds.items() for t in made_up(len(k) + ord(k[0]), 60, s)]
