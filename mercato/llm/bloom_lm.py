@@ -4,8 +4,8 @@ Training counts every word and word pair of the training texts on Spark. A count
 its power of two, and an n-gram of level q enters the filter q times, once for each level up to
 its own. Scoring asks for level 1, 2, ... until a level is missing, which gives the count back
 within its power of two. A word's probability mixes its share after the word before with its share
-overall; the mixing weights depend on how frequent the word before is, and are fitted to training
-texts with each pair left out of its own count.
+overall; the mixing weights depend on how frequent the word before is, and are fitted to all
+training texts with each pair left out of its own count.
 
 The filter is broadcast. It holds every word and pair, so its size grows with them.
 
@@ -39,6 +39,9 @@ SHARDS_LOG2 = 8
 BITS_PER_ENTRY, PROBES = 10, 4
 FLUSH = 2_000_000
 LEVELS = 40
+#: Ratios of two shares are counted in so many steps for each doubling, from 2**-64 to 2**64.
+STEPS = 64
+RATIOS = 128 * STEPS
 #: Count of a pair or word, given its level: the middle of the powers of two.
 VALUE = np.array([0.0, 1.0, *(1.4 * 2.0**q for q in range(1, LEVELS))])
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -264,17 +267,40 @@ class Model:
         weight = self.weights[level]
         return np.log10(weight * after + (1 - weight) * single)
 
-    def fit_weights(self, texts: list[str]) -> None:
-        """Mixing weights that make the texts likeliest, each pair left out of its count, by EM."""
-        if not texts:
-            return
-        words = np.concatenate([words_of(t) for t in texts])
-        after, single, level = self.shares(words, self.exact(mixed(words)), 1)
-        total = np.bincount(level, minlength=LEVELS + 1) + 2.0
-        for _ in range(25):
-            weight = self.weights[level]
-            owed = weight * after / (weight * after + (1 - weight) * single)
-            self.weights = np.clip((np.bincount(level, owed, LEVELS + 1) + 0.2) / total, 1e-4, 0.99)
+
+def fitted_weights(texts: DataFrame, model: Model, text: str = "text") -> np.ndarray:
+    """Mixing weights that make all texts likeliest, each pair left out of its count, by EM.
+
+    EM needs no more of a word than its level and the ratio of its two shares, so one pass over
+    the texts counts the words by these, and the rounds work on the counts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, counts = shared.value, np.zeros((LEVELS + 1) * RATIOS, np.int64)
+        for _, block in text_blocks(batches, text):
+            words = np.concatenate([words_of(t) for t in block])
+            after, single, level = own.shares(words, own.exact(mixed(words)), 1)
+            step = np.rint(np.log2(np.where(after > 0, after, 1) / single) * STEPS) + RATIOS // 2
+            step = np.where(after > 0, np.clip(step, 1, RATIOS - 1), 0).astype(np.int64)  # 0: never seen after the word before
+            counts += np.bincount(level * RATIOS + step, minlength=len(counts))
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
+
+    cells = texts.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    shared.destroy()
+    weights = model.weights
+    if not len(cells):
+        return weights
+    level, step = np.divmod(cells["cell"].to_numpy(np.int64), RATIOS)
+    n = cells["n"].to_numpy(np.float64)
+    ratio = np.where(step > 0, 2.0 ** ((step - RATIOS // 2) / STEPS), 0)
+    total = np.bincount(level, n, LEVELS + 1) + 2
+    for _ in range(25):
+        weight = weights[level]
+        owed = n * weight * ratio / (weight * ratio + 1 - weight)
+        weights = np.clip((np.bincount(level, owed, LEVELS + 1) + 0.2) / total, 1e-4, 0.99)
+    return weights
 
 
 def _unpacked_words(counts: DataFrame, low: int, high: float) -> DataFrame:
@@ -290,13 +316,10 @@ def _unpacked_words(counts: DataFrame, low: int, high: float) -> DataFrame:
     return counts.filter("size = 1").select("keys", "counts").mapInArrow(run, "word long, count long")
 
 
-def train(
-    texts: DataFrame, text: str = "text", frequent_words: int = 500_000, tuning_texts: int = 500
-) -> tuple[Model, DataFrame]:
+def train(texts: DataFrame, text: str = "text", frequent_words: int = 500_000) -> tuple[Model, DataFrame]:
     """The model of the texts, and word and count of all words that it doesn't count exactly.
 
-    frequent_words bounds the table of exact counts. tuning_texts is how many texts the mixing
-    weights are fitted to.
+    frequent_words bounds the table of exact counts.
     """
     counts = saved(ngram_counts(texts, text), "ngram-counts")
     found = _histogram(counts.filter("size = 1"))
@@ -311,7 +334,7 @@ def train(
         int(found[1][0].sum()),
         np.full(LEVELS + 1, 0.3),
     )
-    model.fit_weights([r[0] or "" for r in texts.select(text).limit(tuning_texts).collect()])
+    model.weights = fitted_weights(texts, model, text)
     return model, _unpacked_words(counts, 1, low)
 
 

@@ -112,6 +112,15 @@ def test_a_large_filter_holds_every_word_pair(spark, monkeypatch):
     assert all(model.filter.levels(bloom_lm.pairs_of(bloom_lm.words_of(t))).all() for t in texts)
 
 
+def test_mixing_weights_come_from_all_texts(spark):
+    texts = made_up(7, 40, ["ba", "do", "fi"])
+    first, last = (
+        bloom_lm.train(spark.createDataFrame([(t,) for t in rows], "text string").coalesce(1))[0].weights
+        for rows in ([""] * 600 + texts, texts + [""] * 600)
+    )
+    assert first == pytest.approx(last)
+
+
 def test_languages_are_told_apart_and_strangers_rejected(spark):
     kinds = {"north": ["sk", "jo", "rn", "å", "ve"], "south": ["la", "mo", "ci", "ò", "za"]}
     rows = [(k, t) for k, s in kinds.items() for t in made_up(len(k) + ord(k[0]), 60, s)]
