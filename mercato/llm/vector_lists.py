@@ -3,8 +3,9 @@
 A bounded sample of the vectors is halved again and again at the median between two centres, which
 gives lists of equal size. Every vector goes to the list of its nearest centroid and, near a
 boundary, to all lists whose centroid is hardly farther. Centroids are found by walking a graph of
-their neighbours in memory. A query reads only lists whose centroid is within a ratio of the
-nearest one's distance. Scores are exact cosines in double precision.
+their neighbours in memory. A query reads the lists with the nearest centroids. How many is
+measured on each table: so many that they hold nearly all true neighbours of a sample of queries,
+which a search of all vectors finds. Scores are exact cosines in double precision.
 
 Lists that hold more vectors than planned are cut into parts that are searched side by side. Of
 equal vectors only the k + 1 with the smallest ids are listed: ties go to smaller ids, so others
@@ -14,11 +15,12 @@ take no part. Repeated ids count once. Vectors must have one length; others take
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,28 @@ from mercato.llm.common import saved
 
 MOST_LISTS = 4096
 PART = 8192
+#: Cosines that a task holds at once.
+CELLS = 4_000_000
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-30)
 
 
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
+def _closest(cosines: np.ndarray, k: int) -> np.ndarray:
+    """Places of the k largest values of each row, the first of equal ones first; overwrites them."""
+    row, found = np.arange(len(cosines)), []
+    for _ in range(min(k, cosines.shape[1])):
+        found.append(cosines.argmax(axis=1))
+        cosines[row, found[-1]] = -3
+    return np.stack(found, axis=1)
+
+
 @dataclass
 class Lists:
     """Unit centroids and, for each, its nearest others."""
@@ -59,6 +77,10 @@ class Lists:
             found += [b[k][:most] for b, k in zip(beam, kept, strict=True)]
         return found
 
+    def ranked(self, x: np.ndarray) -> np.ndarray:
+        """For each unit vector all lists, those with the nearest centroids first."""
+        return np.argsort(-(x @ self.centroids.T), axis=1, kind="stable")
+
 
 def _halves(x: np.ndarray, lists: int) -> list[np.ndarray]:
     """Centroids of equal parts of unit vectors; lists is a power of two."""
@@ -94,31 +116,67 @@ def usable(df: DataFrame, vector: str) -> DataFrame:
     return df.filter(F.coalesce(finite & F.exists(values, lambda v: v != 0), F.lit(False)))
 
 
-def _listed(df: DataFrame, key: str, vector: str, model: Lists, ratio: float, most: int) -> DataFrame:
-    """id, vector and list, one row for each list near the vector."""
+def _listed(df: DataFrame, key: str, vector: str, model: Lists, near: Callable[[Lists, np.ndarray], list[np.ndarray]], rows: int) -> DataFrame:
+    """id, vector and list, one row for each list that near names for the vector; takes so many rows at once."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.array(batch.column("vector").to_pylist(), np.float64)
-            near = shared.value.near(_unit(x), ratio, most)
-            again = np.repeat(np.arange(len(x)), [len(a) for a in near])
-            part = batch.take(pa.array(again))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.concatenate(near).astype(np.int32))], ["id", "vector", "list"])
+            for start in range(0, batch.num_rows, rows):
+                some = batch.slice(start, rows)
+                lists = near(shared.value, _unit(_matrix(some.column("vector"))))
+                part = some.take(pa.array(np.repeat(np.arange(len(lists)), [len(a) for a in lists])))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.concatenate(lists).astype(np.int32))], ["id", "vector", "list"])
 
     source = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     return source.mapInArrow(run, "id long, vector array<double>, list int")
 
 
+def lists_to_read(
+    vectors: DataFrame, queries: DataFrame, key: str, vector: str, model: Lists, k: int, near: Callable[[Lists, np.ndarray], list[np.ndarray]], recall: float, sample: int = 200
+) -> int:
+    """How many lists a query must read to meet that share of its k nearest vectors.
+
+    Measured on a sample of different queries against all vectors; near names a vector's lists.
+    """
+    drawn = queries.dropDuplicates([vector]).orderBy(F.xxhash64(vector), key).limit(sample).select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).collect()
+    if not drawn:
+        return 1
+    asked, asks = np.array([r[0] for r in drawn]), _unit(np.array([r[1] for r in drawn]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, held = np.full((len(asks), k), -2.0), np.zeros((len(asks), k, asks.shape[1]))
+        row = np.arange(len(asks))[:, None]
+        for batch in batches:
+            for start in range(0, batch.num_rows, CELLS // sample):
+                part = batch.slice(start, CELLS // sample)
+                x = _unit(_matrix(part.column("vector")))
+                cosines = asks @ x.T
+                cosines[asked[:, None] == part.column("id").to_numpy()[None, :]] = -2
+                cosines = np.concatenate([best, cosines], axis=1)
+                place = _closest(cosines.copy(), k)
+                best, held = cosines[row, place], np.where((place < k)[:, :, None], held[row, np.minimum(place, k - 1)], x[np.maximum(place - k, 0)])
+        query, at = np.nonzero(best > -2)
+        yield pa.RecordBatch.from_pydict({"query": query, "cosine": best[query, at], "vector": pa.array(list(held[query, at]), pa.list_(pa.float64()))})
+
+    source = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    found = source.mapInArrow(run, "query long, cosine double, vector array<double>")
+    order = Window.partitionBy("query").orderBy(F.desc("cosine"))
+    true = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query", "vector").collect()
+    if not true:
+        return 1
+    place = np.argsort(model.ranked(asks), axis=1)
+    lists = near(model, np.array([r.vector for r in true]))
+    return 1 + int(np.quantile([place[r.query, own].min() for r, own in zip(true, lists, strict=True)], recall, method="higher"))
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5, copies: int = 4, overlap: float = 1.1, probes: int = 48, reach: float = 1.5
+    vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5, copies: int = 4, overlap: float = 1.1, recall: float = 0.96
 ) -> DataFrame:
     """query_id, rank, key and score of the k nearest vectors found for each query, itself left out.
 
-    copies and overlap bound how often, and up to which distance ratio, a vector is listed; probes
-    and reach do so for the lists that a query reads.
+    copies and overlap bound how often, and up to which distance ratio, a vector is listed. recall is
+    the share of true neighbours that the lists read by a query should hold.
     """
     known = usable(vectors, vector).select(key, vector)
     width = known.select(F.size(vector).alias("n")).groupBy("n").count().orderBy(F.desc("count"), "n").first()
@@ -128,29 +186,36 @@ def nearest(
     first = known.dropDuplicates([key]).withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k + 1).drop("_n")
     first = saved(first, "vectors")
     model = fit(first, vector)
-    postings = saved(_listed(first, key, vector, model, overlap, copies), "posting-lists")
+
+    def near(lists: Lists, x: np.ndarray) -> list[np.ndarray]:
+        return lists.near(x, overlap, copies)
+
+    postings = saved(_listed(first, key, vector, model, near, 8192), "posting-lists")
+    probes = lists_to_read(first, queries, key, vector, model, k, near, recall)
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
     members = postings.join(parts, "list").select("list", F.pmod("id", "parts").cast("int").alias("part"), F.lit(False).alias("asks"), "id", "vector")
-    asked = _listed(queries, key, vector, model, reach, probes).join(parts, "list")
+    asked = _listed(queries, key, vector, model, lambda lists, x: list(lists.ranked(x)[:, :probes]), max(1, min(512, 40_000 // probes))).join(parts, "list")
     asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"), "id", "vector")
 
     def search(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
-        ids, x = table.column("id").to_numpy(), np.array(table.column("vector").to_pylist(), np.float64)
+        ids, x = table.column("id").to_numpy(), _matrix(table.column("vector"))
         own, other, id_own, id_other = x[asks], x[~asks], ids[asks], ids[~asks]
         found = []
         if len(own) and len(other):
             order = np.argsort(id_other)
             other, id_other = other[order], id_other[order]
-            rough = np.round(_unit(own) @ _unit(other).T, 12)
-            rough[id_own[:, None] == id_other[None, :]] = -2
-            for i, row in enumerate(rough):
-                best = np.argsort(-row, kind="stable")[:k]
-                best = best[row[best] > -2]
-                norms = np.sqrt((own[i] ** 2).sum()) * np.sqrt((other[best] ** 2).sum(axis=1))
-                cosine = (other[best] * own[i]).sum(axis=1) / norms
-                found += zip([id_own[i]] * len(best), id_other[best], cosine, strict=True)
-        columns = list(zip(*found, strict=True)) or [[], [], []]
+            unit, rows = _unit(other).T, max(1, CELLS // len(other))
+            for start in range(0, len(own), rows):
+                asking, id_asking = own[start : start + rows], id_own[start : start + rows]
+                rough = np.round(_unit(asking) @ unit, 12)
+                rough[id_asking[:, None] == id_other[None, :]] = -2
+                best = _closest(rough, k)
+                norms = np.sqrt((asking**2).sum(axis=1))[:, None] * np.sqrt((other[best] ** 2).sum(axis=2))
+                cosine = (other[best] * asking[:, None, :]).sum(axis=2) / norms
+                kept = id_other[best] != id_asking[:, None]
+                found.append((np.repeat(id_asking, kept.sum(axis=1)), id_other[best][kept], cosine[kept]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [[], [], []]
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
 
     hits = members.union(asked).groupBy("list", "part").applyInArrow(search, "query_id long, id long, score double")

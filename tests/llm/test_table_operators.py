@@ -61,3 +61,17 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert set(got) == set(range(0, 1500, 50)) and hits >= 0.9 * 150
     assert got[150] == [100, 101, 102, 103, 104]
     assert vector_lists.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_recall_holds_with_over_a_thousand_lists(spark, monkeypatch):
+    x = np.random.default_rng(2).normal(size=(20_000, 64))
+    fit = vector_lists.fit
+    monkeypatch.setattr(vector_lists, "fit", lambda vectors, vector: fit(vectors, vector, list_size=16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert len(vector_lists.fit(table, "embedding").centroids) >= 1000
+    got = {}
+    for r in vector_lists.nearest(table, table.filter("vec_id % 100 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = sum(len(got[i] & set(np.argsort(-(unit @ unit[i]))[1:6].tolist())) for i in range(0, 20_000, 100))
+    assert hits >= 0.9 * 1000, hits
