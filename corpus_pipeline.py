@@ -33,11 +33,12 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Rows are told apart by their place in the table, as ids may be missing or repeated; docs must
-    be a written table, whose rows keep their places.
+    Rows are told apart by a number, as ids may be missing or repeated. The numbers are written with
+    the rows, because a second reading may number them otherwise.
     """
-    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.monotonically_increasing_id().alias("place"))
-    rows = docs.select(own.alias("own"), F.struct("*").alias("doc"), "text")
+    placed = saved(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("doc")), "placed")
+    own = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "place")
+    rows = placed.select(own.alias("own"), "doc", "doc.text")
     groups = simhash_groups.near_duplicate_groups(rows, "own")
     first = groups.filter("own.place = component_id.place").select("own.place")
     return rows.select("own.place", "doc").join(first, "place", "left_semi").select("doc.*")

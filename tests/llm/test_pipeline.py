@@ -54,3 +54,16 @@ def test_every_stage_acts_and_keeps_clean_documents(spark, scratch):
     assert left["mixing"] >= clean + 2 and docs.select("doc_id").distinct().count() == clean + 2
     assert docs.filter("size(ids) = 0").count() == 0
     assert set(queries.LANGUAGE_SHARES) == set(SYLLABLES)
+
+
+def test_unique_documents_stay_when_files_are_cut_otherwise(spark, scratch):
+    texts = made_up(50, 40, SYLLABLES["en"])
+    rows = [(i, t) for i, t in enumerate(texts + texts[:20])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(scratch)
+    kept = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(scratch), scratch)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
