@@ -75,12 +75,12 @@ def _clustered(x: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_language: int = 800, clusters: int = 4, tolerance: float = 0.3) -> Centroids:
-    """Centroids of each label's texts, from about texts_per_language texts each.
+    """Centroids of each label's texts, from about texts_per_language different texts each.
 
     A text is rejected below tolerance times the reach of the farthest training text.
     """
     rows = labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.approx_count_distinct("text").alias("n")).collect()}
     chance = F.lit(0.0)
     for name, n in sizes.items():
         chance = F.when(F.col("label") == name, texts_per_language / n).otherwise(chance)

@@ -15,6 +15,7 @@ documents. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,22 +33,29 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.translate(F.lower(F.coalesce(text, F.lit(""))), "\n\t\r", "   "), " ", -1), lambda w: w != "")
 
 
-def fit(labelled: DataFrame, domains: list[str], text: str = "text", label: str = "domain", texts: int = 20_000) -> DataFrame:
+def fit(labelled: DataFrame, domains: list[str], text: str = "text", label: str = "domain", texts: int = 5_000) -> DataFrame:
     """word and, for each domain, the log-probability d0, d1, ... of the word; the row of the null word holds the domains' own.
 
-    About texts labelled texts are used, drawn by a hash of the text.
+    About texts different texts of each domain are used, drawn by a hash of the text. A domain
+    without any can't be recognised, so that its share is out of reach: a warning names it.
     """
     rows = labelled.filter(F.col(label).isin(domains)).select(F.col(text).alias("text"), F.col(label).alias("domain"))
     part = F.pmod(F.xxhash64("text", F.lit("sample")), 1_000_000) / 1e6
-    drawn = rows.filter(part < texts / max(1, rows.count()))
+    sizes = {r["domain"]: r for r in rows.groupBy("domain").agg(F.approx_count_distinct("text").alias("different"), F.count("*").alias("n")).collect()}
+    if missing := set(domains) - set(sizes):
+        warnings.warn(f"no labelled texts for {', '.join(sorted(missing))}: these shares can't be reached", stacklevel=2)
+    chance = F.lit(0.0)
+    for name, size in sizes.items():
+        chance = F.when(F.col("domain") == name, texts / max(1, size["different"])).otherwise(chance)
+    drawn = rows.filter(part < chance).distinct()
     counts = [F.sum(F.when(F.col("domain") == d, 1.0).otherwise(0.0)).alias(f"d{i}") for i, d in enumerate(domains)]
     seen = drawn.select("domain", F.explode(_words("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), *counts)
     seen = saved(seen, "words")
     total = seen.agg(*(F.sum(f"d{i}").alias(f"d{i}") for i in range(len(domains))), F.sum("n").alias("n")).first()
     seen = seen.filter(F.col("n") * VOCABULARY >= (total["n"] or 0))
-    own = drawn.agg(*counts).first()
+    own = [sizes[d]["n"] if d in sizes else 0 for d in domains]
     logs = [F.log((F.col(f"d{i}") + 0.5) / F.lit((total[i] or 0.0) + 0.5 * VOCABULARY)).alias(f"d{i}") for i in range(len(domains))]
-    prior = [F.log(F.lit((own[i] or 0.0) + 1.0) / F.lit(sum(x or 0.0 for x in own) + len(domains))).alias(f"d{i}") for i in range(len(domains))]
+    prior = [F.log(F.lit(own[i] + 1.0) / F.lit(sum(own) + len(domains))).alias(f"d{i}") for i in range(len(domains))]
     return seen.select("word", *logs).union(seen.sparkSession.range(1).select(F.lit(None).cast("string"), *prior))
 
 

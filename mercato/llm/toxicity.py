@@ -81,7 +81,7 @@ def fit(
 ) -> Classifier:
     """A classifier from toxic texts, unlabelled texts, and the share of toxic ones among the latter.
 
-    At most about toxic_texts and unlabelled_texts of them are used, drawn by a hash of the text. Words
+    At most about toxic_texts and unlabelled_texts different ones are used, drawn by a hash of the text. Words
     whose lead among toxic texts is weaker than the evidence (in nats) are not used.
     """
     prior = float(np.clip(prior, 1e-4, 0.9))
@@ -89,7 +89,8 @@ def fit(
     def drawn(df: DataFrame, most: int) -> list[str]:
         df = df.filter(F.col(text).isNotNull()).select(text)
         part = F.pmod(F.xxhash64(text, F.lit("sample")), 1_000_000) / 1e6
-        return [r[0] for r in df.filter(part < most / max(1, df.count())).distinct().toLocalIterator()]
+        different = df.agg(F.approx_count_distinct(text)).first()[0]
+        return [r[0] for r in df.filter(part < most / max(1, different)).distinct().toLocalIterator()]
 
     return learned(drawn(toxic, toxic_texts), drawn(unlabelled, unlabelled_texts), prior, evidence)
 

@@ -1,6 +1,6 @@
 """Judging URLs by host and path rules with a sort-merge range join.
 
-A host's labels are reversed (net,example,blog,), so that a rule's host and all its subdomains
+A host's labels are reversed (net/example/blog/), so that a rule's host and all its subdomains
 form one interval of keys. URLs are sorted by key within their partition, and one sweep over URLs
 and rules keeps a stack of the rules whose interval holds the current key. Nested intervals are
 nested hosts. Of the stacked rules whose path starts the URL's path, the longest wins.
@@ -35,8 +35,8 @@ def host_and_path(url: str) -> tuple[Column, Column]:
 
 
 def host_key(host: Column) -> Column:
-    """The host's labels in reverse order, each followed by a comma."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    """The host's labels in reverse order, each followed by a slash, which no host holds."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 class Sweep:
@@ -65,12 +65,17 @@ class Sweep:
         self.next = end
 
     def longest(self, path: str) -> tuple[int, str, str] | None:
-        """Length, rule and verdict of the longest stacked rule that the path fits."""
+        """Size, rule and verdict of the longest stacked rule that the path fits.
+
+        The size orders rules by length, and equally long ones by the length of their host.
+        """
         best = None
         for _, host, paths, lengths in self.stack:
             fits = next((path[:n] for n in lengths if len(path) >= n and path[:n] in paths), None)
-            if fits is not None and (best is None or len(host) + len(fits) >= best[0]):
-                best = len(host) + len(fits), host + fits, paths[fits]
+            if fits is not None:
+                size = (len(host) + len(fits) << 32) + len(host)
+                if best is None or size > best[0]:
+                    best = size, host + fits, paths[fits]
         return best
 
 
@@ -78,7 +83,7 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
     """The rows, with host, path, rule (null if none fits) and verdict.
 
     rules: host, path, verdict. A rule fits its host and all subdomains if the URL's path starts
-    with its path.
+    with its path. Of rules that differ in their verdict only, the last one by name counts.
     """
     added = ["host", "path", "rule", "verdict"]
     host, path = host_and_path(url)
@@ -89,13 +94,14 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "
         path.alias("path"),
         F.lit(None).cast("string").alias("rule"),
         F.lit(default).alias("verdict"),
-        F.lit(-1).alias("length"),
+        F.lit(-1).cast("long").alias("length"),
     ).sortWithinPartitions("key")
     schema = T.StructType(rows.schema.fields)
     for f in schema.fields:
         f.nullable = True
     keyed = rules.select(host_key(F.col("host")).alias("key"), "host", F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    ordered = keyed.filter("host IS NOT NULL").orderBy("key", "path", "verdict").toLocalIterator()
+    once = keyed.filter("host IS NOT NULL").groupBy("key", "host", "path").agg(F.max("verdict").alias("verdict"))
+    ordered = once.orderBy("key", "path").toLocalIterator()
     while block := [tuple(r) for r in islice(ordered, RULES_AT_ONCE)]:
         rows = rows.mapInArrow(_sweeping(rows.sparkSession.sparkContext.broadcast(block)), schema)
     return rows.select("page.*", *added)
@@ -110,10 +116,10 @@ def _sweeping(shared):
             found = []
             for key, path, length, rule, verdict in zip(*(columns[n].to_pylist() for n in names), strict=True):
                 sweep.advance(key)
-                best = sweep.longest(path) if key != "," else None
+                best = sweep.longest(path) if key != "/" else None
                 found.append(best if best and best[0] > length else (length, rule, verdict))
             new = list(zip(*found, strict=True)) or [[], [], []]
-            columns |= {"length": pa.array(new[0], pa.int32()), "rule": pa.array(new[1], pa.string()), "verdict": pa.array(new[2], pa.string())}
+            columns |= {"length": pa.array(new[0], pa.int64()), "rule": pa.array(new[1], pa.string()), "verdict": pa.array(new[2], pa.string())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run

@@ -32,7 +32,16 @@ PART = 8192
 CELLS = 4_000_000
 
 
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two that brings their largest component near one.
+
+    No square then overflows or vanishes, and cosines stay the same to the last bit.
+    """
+    return np.ldexp(x, -np.frexp(np.abs(x).max(axis=-1, keepdims=True, initial=0))[1])
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
+    x = _scaled(x)
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-30)
 
 
@@ -200,6 +209,7 @@ def nearest(
     def search(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids, x = table.column("id").to_numpy(), _matrix(table.column("vector"))
+        x = _scaled(x)
         own, other, id_own, id_other = x[asks], x[~asks], ids[asks], ids[~asks]
         found = []
         if len(own) and len(other):
