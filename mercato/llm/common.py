@@ -14,8 +14,8 @@ from mercato.session import fresh_dir
 BLOCK_CHARS = 500_000
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches with about BLOCK_CHARS of text each (one row at least), and their texts.
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str, chars: int = BLOCK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batches with about so many chars of text each (one row at least), and their texts.
 
     Null texts come back empty. Slicing bounds the memory that a task needs for the words of a
     block, however long the documents are.
@@ -24,7 +24,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tupl
         sizes = [len(b) if (b := v.as_buffer()) else 0 for v in batch.column(column)]
         start = total = 0
         for i, n in enumerate(sizes):
-            if total and total + n > BLOCK_CHARS:
+            if total and total + n > chars:
                 part = batch.slice(start, i - start)
                 yield part, [t or "" for t in part.column(column).to_pylist()]
                 start, total = i, 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import bloom_lm, bpe, language, mixing, simhash_groups, toxicity, url_rules, vector_lists
+from mercato.llm import bloom_lm, bpe, decontamination, language, mixing, resampling, simhash_groups, toxicity, url_rules, vector_lists
 from mercato.llm.common import fold, read_table
 
 #: Share of tokens that each language should have in a mixed corpus.
@@ -93,3 +93,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest id among those that near links reach."""
     groups = simhash_groups.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the rank of the tenth drawn to resemble it."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(docs.select("doc_id", "text"), benchmark)
+
+
+def documents_holding_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat benchmark items, and a digest of those items' ids."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = decontamination.overlaps(docs.select("doc_id", "text"), benchmark)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["words"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "longest",
+    )
