@@ -46,9 +46,10 @@ def current_load_rows(landed: DataFrame, shop_loads: DataFrame, start=None, end=
     return rows.join(F.broadcast(newest), ["_business_date", "_loaded_at"], "left_semi").select(*landed.columns)
 
 
-def committed_rows(landed: DataFrame, shop_loads: DataFrame) -> DataFrame:
+def committed_rows(landed: DataFrame, shop_loads: DataFrame, start=None, end=None) -> DataFrame:
     """Landed rows of any committed load (any instant listed in the manifest)."""
-    manifest = shop_loads.select("_business_date", "_loaded_at").distinct()
+    manifest = in_range(shop_loads.select("_business_date", "_loaded_at"), "_business_date", start, end).distinct()
+    landed = in_range(landed, "_business_date", start, end)
     return landed.join(manifest, ["_business_date", "_loaded_at"], "left_semi").select(*landed.columns)
 
 

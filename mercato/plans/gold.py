@@ -8,7 +8,7 @@ product dimension, so a new catalog file restates old dates without rebuilding f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato import contracts as C
@@ -59,14 +59,19 @@ def fact_rows(items: DataFrame) -> DataFrame:
     )
 
 
-def resolved_category(col: str = "product_category"):
+def resolved_category(category: Column | str = "product_category") -> Column:
     """The report's category: the dimension's, or 'Uncategorized' when unmatched or blank."""
-    return F.coalesce(F.nullif(F.col(col), F.lit("")), F.lit(C.UNCATEGORIZED))
+    category = F.col(category) if isinstance(category, str) else category
+    return F.coalesce(F.nullif(category, F.lit("")), F.lit(C.UNCATEGORIZED))
 
 
 def revenue_items(fact: DataFrame, dim_product: DataFrame, start=None, end=None) -> DataFrame:
     """Revenue items of the range with their current category (facts without a product survive)."""
-    items = in_range(fact, "business_date", start, end).where(F.col("counts_as_revenue"))
+    return with_category(in_range(fact, "business_date", start, end).where(F.col("counts_as_revenue")), dim_product)
+
+
+def with_category(items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The items with their current category."""
     dim = dim_product.select("product_id", F.col("product_category").alias("_category"))
     return items.join(dim, "product_id", "left").withColumn("product_category", resolved_category("_category")).drop(
         "_category"

@@ -92,6 +92,12 @@ class StarModel:
         """Valid items know their order's status from the parent check, so no second join is needed."""
         return gold.fact_rows(silver.silver_order_items_from(silver.valid_only(self.item_winners), "order_status"))
 
+    @cached_property
+    def revenue_sales(self) -> DataFrame:
+        """Revenue items of the range with their order's customer_id and purchased_at."""
+        items = silver.silver_order_items_from(silver.valid_only(self.item_winners), "order_status", "customer_id", "purchased_at")
+        return items.where(gold.revenue_flag())
+
     @cached_property
     def revenue_items(self) -> DataFrame:
         """Revenue items of the range with their resolved current category."""

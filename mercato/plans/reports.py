@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.parsing import normalise_state, round_half_up
@@ -202,16 +202,15 @@ def rfm_values(model: StarModel, customers: DataFrame, end) -> DataFrame:
     )
 
 
+def days_late() -> Column:
+    """Days from an order's estimated to its actual delivery date; NULL if it lacks either."""
+    return F.datediff(F.to_date("delivered_at"), F.to_date("estimated_delivery_at"))
+
+
 def late_delivery(model: StarModel) -> DataFrame:
     """Each valid order as late, on time or not delivered (NULL), with days late."""
-    o = model.silver_orders
-    days = F.datediff(F.to_date("delivered_at"), F.to_date("estimated_delivery_at"))
-    known = F.col("delivered_at").isNotNull() & F.col("estimated_delivery_at").isNotNull()
-    return o.select(
-        "business_date",
-        "order_id",
-        F.when(known, days > 0).alias("is_late"),
-        F.when(known, days).cast("int").alias("days_late"),
+    return model.silver_orders.select(
+        "business_date", "order_id", (days_late() > 0).alias("is_late"), days_late().cast("int").alias("days_late")
     )
 
 

@@ -33,7 +33,7 @@ from mercato.operators.copies import (
     number_copies,
     rank_key,
 )
-from mercato.operators.loads import current_load_rows, latest_snapshot
+from mercato.operators.loads import committed_rows, current_load_rows, latest_snapshot
 from mercato.operators.rules import first_failure, record_key
 from mercato.sources.shop import Shop
 
@@ -344,16 +344,19 @@ def silver_product_categories(shop: Shop) -> DataFrame:
 # --- catalog history -----------------------------------------------------------------------
 
 
+def products_by_file(shop: Shop) -> DataFrame:
+    """Silver products as each committed catalog file alone would build them, with its _loaded_at."""
+    committed = shop.catalog_loads.select("_loaded_at").distinct()
+    listed = shop.catalog_products.join(committed, "_loaded_at", "left_semi").where(F.col("product_id").isNotNull())
+    kept = listed.groupBy("_loaded_at", "product_id").agg(F.min("product_category_name").alias("_raw"))
+    return kept.select("_loaded_at", "product_id", blank_to_null("_raw").alias("product_category_name"))
+
+
 def _catalog_dimension_by_file(shop: Shop) -> DataFrame:
     """The product dimension as each committed catalog file alone would build it:
     (_loaded_at, product_id, product_category)."""
     committed = shop.catalog_loads.select("_loaded_at").distinct()
-    products = (
-        shop.catalog_products.join(committed, "_loaded_at", "left_semi")
-        .where(F.col("product_id").isNotNull())
-        .groupBy("_loaded_at", "product_id")
-        .agg(blank_to_null(F.min("product_category_name")).alias("product_category_name"))
-    )
+    products = products_by_file(shop)
     names = (
         shop.catalog_translations.join(committed, "_loaded_at", "left_semi")
         .where(F.col("product_category_name").isNotNull())
@@ -417,8 +420,6 @@ def latest_row_per_key(shop: Shop) -> DataFrame:
     first, then raw text ascending with NULL last), then the later business date. The pick
     is one ``min`` aggregate over a sort struct, so it combines map-side per key.
     """
-    from mercato.operators.loads import committed_rows
-
     rows = committed_rows(shop.landed_orders, shop.shop_loads).where(F.col("order_id").isNotNull())
     status = F.col("order_status")
     valid = (
@@ -456,6 +457,9 @@ def latest_row_per_key(shop: Shop) -> DataFrame:
 # combines map-side, so a hot key shrinks to one row per task before the shuffle - and the
 # lookups and remaining rules are applied to winners only. Rows with a NULL key part are
 # rejected whatever their rank, so they never reach this path.
+#
+# Loads are judged apart from each other, by their instant. Usually only each date's current
+# load is read; with every_load all committed ones are, side by side.
 
 
 def _winners(rows: DataFrame, keys, valid: Column, tie_break, payload) -> DataFrame:
@@ -465,14 +469,15 @@ def _winners(rows: DataFrame, keys, valid: Column, tie_break, payload) -> DataFr
     return best.select(*keys, *[F.col(f"_w.p.{c}").alias(c) for c in payload])
 
 
-def _current(landed: DataFrame, shop_loads: DataFrame, start, end) -> DataFrame:
-    rows = current_load_rows(landed, shop_loads, start, end)
+def _current(landed: DataFrame, shop_loads: DataFrame, start, end, every_load: bool = False) -> DataFrame:
+    visible = committed_rows if every_load else current_load_rows
+    rows = visible(landed, shop_loads, start, end)
     return rows.withColumnRenamed("_business_date", "business_date").withColumnRenamed("_loaded_at", "loaded_at")
 
 
-def order_winners(shop: Shop, start=None, end=None) -> DataFrame:
-    """The rank-1 copy of every (date, order id) with its reason (NULL when valid)."""
-    rows = _current(shop.landed_orders, shop.shop_loads, start, end).where(F.col("order_id").isNotNull())
+def order_winners(shop: Shop, start=None, end=None, every_load: bool = False) -> DataFrame:
+    """The rank-1 copy of every (date, order id) of a load with its reason (NULL when valid)."""
+    rows = _current(shop.landed_orders, shop.shop_loads, start, end, every_load).where(F.col("order_id").isNotNull())
     rows = rows.withColumns(
         {
             "purchased_at": parse_timestamp("order_purchase_timestamp"),
@@ -483,8 +488,8 @@ def order_winners(shop: Shop, start=None, end=None) -> DataFrame:
     status = F.col("order_status")
     known = status.isin(*C.KNOWN_ORDER_STATUSES)
     valid = F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & known
-    payload = ["customer_id", "order_status", "purchased_at", "estimated_delivery_at", "delivered_at", "loaded_at"]
-    w = _winners(rows, ORDER_KEY, valid, ORDER_TIE_BREAK, payload)
+    payload = ["customer_id", "order_status", "purchased_at", "estimated_delivery_at", "delivered_at"]
+    w = _winners(rows, [*ORDER_KEY, "loaded_at"], valid, ORDER_TIE_BREAK, payload)
     reason = first_failure(
         [
             (F.col("customer_id").isNull(), "missing customer_id"),
@@ -497,16 +502,18 @@ def order_winners(shop: Shop, start=None, end=None) -> DataFrame:
 
 
 def _winner_parents(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        "business_date", "order_id", "order_status", F.lit(True).alias("_has_parent"), F.col(FIRST_REASON).alias("_parent_reason")
-    )
+    """What items and payments take from their order: whether it is valid, and its own columns."""
+    own = ["business_date", "loaded_at", "order_id", "order_status", "customer_id", "purchased_at"]
+    return orders.select(*own, F.lit(True).alias("_has_parent"), F.col(FIRST_REASON).alias("_parent_reason"))
 
 
-def item_winners(shop: Shop, start=None, end=None, orders: DataFrame | None = None, products: DataFrame | None = None):
-    """The rank-1 copy of every (date, order id, item number) with its reason."""
-    orders = order_winners(shop, start, end) if orders is None else orders
+def item_winners(
+    shop: Shop, start=None, end=None, orders: DataFrame | None = None, products: DataFrame | None = None, every_load: bool = False
+) -> DataFrame:
+    """The rank-1 copy of every (date, order id, item number) of a load with its reason."""
+    orders = order_winners(shop, start, end, every_load) if orders is None else orders
     products = silver_products(shop) if products is None else products
-    rows = _current(shop.landed_order_items, shop.shop_loads, start, end).withColumns(
+    rows = _current(shop.landed_order_items, shop.shop_loads, start, end, every_load).withColumns(
         {
             "item_number": parse_int("order_item_id"),
             "price_amount": parse_money("price"),
@@ -516,9 +523,9 @@ def item_winners(shop: Shop, start=None, end=None, orders: DataFrame | None = No
     rows = rows.where(F.col("order_id").isNotNull() & F.col("item_number").isNotNull())
     price, freight = F.col("price_amount"), F.col("freight_amount")
     valid = F.col("product_id").isNotNull() & (price >= 0) & (freight >= 0)
-    payload = ["order_item_id", "product_id", "seller_id", "price_amount", "freight_amount", "loaded_at"]
-    w = _winners(rows, ORDER_ITEM_KEY, valid, ORDER_ITEM_TIE_BREAK, payload)
-    w = w.join(_winner_parents(orders), ["business_date", "order_id"], "left")
+    payload = ["order_item_id", "product_id", "seller_id", "price_amount", "freight_amount"]
+    w = _winners(rows, [*ORDER_ITEM_KEY, "loaded_at"], valid, ORDER_ITEM_TIE_BREAK, payload)
+    w = w.join(_winner_parents(orders), ["business_date", "loaded_at", "order_id"], "left")
     w = w.join(products.select("product_id", F.lit(True).alias("_known_product")), "product_id", "left")
     reason = first_failure(
         _parent_rules()
@@ -546,9 +553,9 @@ def payment_winners(shop: Shop, start=None, end=None, orders: DataFrame | None =
     )
     rows = rows.where(F.col("order_id").isNotNull() & F.col("sequence_number").isNotNull())
     amount = F.col("amount")
-    payload = ["payment_sequential", "payment_type", "installments", "amount", "loaded_at"]
-    w = _winners(rows, PAYMENT_KEY, amount >= 0, PAYMENT_TIE_BREAK, payload)
-    w = w.join(_winner_parents(orders), ["business_date", "order_id"], "left")
+    payload = ["payment_sequential", "payment_type", "installments", "amount"]
+    w = _winners(rows, [*PAYMENT_KEY, "loaded_at"], amount >= 0, PAYMENT_TIE_BREAK, payload)
+    w = w.join(_winner_parents(orders), ["business_date", "loaded_at", "order_id"], "left")
     reason = first_failure(
         _parent_rules() + [(amount.isNull(), "invalid payment_value"), (amount < 0, "negative payment_value")]
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.contracts import SHOP_TABLE_COUNT_KEYS
 from mercato.operators.loads import current_load_rows, latest_snapshot
 from mercato.operators.sinks import rebuild_table
-from mercato.plans import checks, gold, jobs, reports, silver
+from mercato.plans import baskets, checks, gold, history, jobs, reports, silver
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.session import fresh_dir
@@ -415,6 +415,33 @@ def late_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_rate_by_date(_model(spark, folder))
 
 
+def checkout_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery record of each order's sellers and state, as known when it was placed."""
+    shop = read_shop(spark, folder)
+    return history.checkout_history(shop, shop.shop_customers)
+
+
+def revenue_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each reload of a business date revised its Revenue."""
+    return history.revenue_revisions(read_shop(spark, folder))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's status from load to load."""
+    return history.order_status_history(read_shop(spark, folder))
+
+
+def revenue_by_category_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by the category that products had when they were sold."""
+    return history.revenue_by_category_at_sale(read_shop(spark, folder))
+
+
+def also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that most customers of a product also bought."""
+    m = _model(spark, folder)
+    return baskets.also_bought(m, m.shop.shop_customers)
+
+
 def purchase_time_features(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans import features
 
