@@ -1,7 +1,6 @@
 """Assertions as DataFrames: one row per check with its violation count.
 
-All checks of one table run in a single aggregation pass; uniqueness checks count the key
-values that occur more than once over the whole table.
+All checks of one table run over it in a single pass.
 """
 
 from __future__ import annotations
@@ -18,30 +17,28 @@ class AssertionFailed(RuntimeError):
     """Raised when a build's assertions report violations."""
 
 
-def not_null_checks(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    """NULL counts of several columns in one pass, one result row per column."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
+def table_checks(df: DataFrame, table: str, not_null: Sequence[str] = (), unique: Sequence[str] = ()) -> DataFrame:
+    """Violations of a table's checks, one row for each column that must not be NULL and one for its key.
+
+    The table is read once: rows and NULLs are counted per key, and the counts answer every check. A
+    key is violated once for each value (NULL being one) that occurs more than once.
+    """
+    missing = [F.count_if(F.col(c).isNull()).alias(f"missing{i}") for i, c in enumerate(not_null)]
+    per_key = df.groupBy(*unique).agg(F.count(F.lit(1)).alias("copies"), *missing)
+    totals = per_key.agg(*(F.sum(f"missing{i}").alias(f"missing{i}") for i in range(len(not_null))), F.count_if(F.col("copies") > 1).alias("repeated"))
+    checks = [("not_null", c, f"missing{i}") for i, c in enumerate(not_null)]
+    if unique:
+        checks.append(("unique", ",".join(unique), "repeated"))
     rows = [
-        F.struct(F.lit(c).alias("check_columns"), F.col(f"c{i}").alias("violations")) for i, c in enumerate(columns)
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(kind).alias("check_kind"),
+            F.lit(columns).alias("check_columns"),
+            F.coalesce(violations, F.lit(0)).cast("long").alias("violations"),
+        )
+        for kind, columns, violations in checks
     ]
-    exploded = counts.select(F.explode(F.array(*rows)).alias("r"))
-    return exploded.select(
-        F.lit(table).alias("table_name"),
-        F.lit("not_null").alias("check_kind"),
-        F.col("r.check_columns").alias("check_columns"),
-        F.col("r.violations").cast("long").alias("violations"),
-    )
-
-
-def unique_check(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
-    """Number of key values (NULLs included as values) occurring more than once."""
-    repeated = df.groupBy(*key).count().where(F.col("count") > 1)
-    return repeated.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit("unique").alias("check_kind"),
-        F.lit(",".join(key)).alias("check_columns"),
-        F.col("violations").cast("long"),
-    )
+    return totals.select(F.inline(F.array(*rows)))
 
 
 def raise_on_violations(checks: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sinks: partition replacement, whole-table rebuilds and append-only loads.
 
-Silver, Quarantine and fact tables are Parquet folders partitioned by ``business_date``.
+Dimensions and other tables that are built whole keep one folder for each version, of which readers see
+the newest. Silver, Quarantine and fact tables are Parquet folders partitioned by ``business_date``.
 A build replaces exactly the requested dates: dates with rows are swapped in by dynamic
 partition overwrite; requested dates that produced nothing are overwritten with an empty
 file, so a rerun over an emptied load clears the date. Other dates are never touched.
@@ -9,6 +10,7 @@ file, so a rerun over an emptied load clears the date. Other dates are never tou
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -96,8 +98,35 @@ def _date_files(spark: SparkSession, path: str, schema: T.StructType, partition:
     return {_as_date(d): name for d, name in dated.agg(F.min("_metadata.file_name")).collect()}
 
 
+VERSION = "_version"
+
+
+def versions_path(path: str) -> str:
+    """Where the versions of a table that are whole are noted."""
+    return f"{path}_versions"
+
+
+def publish_version(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
+    """Replace a whole table at once: readers find the old rows until all new ones are written.
+
+    Each version has a folder of its own and counts from when it is noted as whole, so that a failed
+    write leaves the table as it was. Older versions stay on disk, as a reader may still be using them.
+    """
+    version = time.time_ns()
+    rebuild_table(df, f"{path}/{VERSION}={version}", sort_by)
+    df.sparkSession.createDataFrame([(version,)], f"{VERSION} long").coalesce(1).write.mode("append").parquet(versions_path(path))
+
+
+def read_newest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest whole version of a table, looked up whenever the rows are read."""
+    number = T.StructField(VERSION, T.LongType())
+    newest = read_table(spark, versions_path(path), T.StructType([number])).agg(F.max(VERSION).alias(VERSION))
+    stored = read_table(spark, path, T.StructType([*schema.fields, number]))
+    return stored.join(F.broadcast(newest), VERSION, "left_semi").drop(VERSION)
+
+
 def rebuild_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace a whole table (dimensions keep no history)."""
+    """Write a whole table to a folder, in place of what is there."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("overwrite").parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato import contracts as C
 from mercato.functions.parsing import parse_money
 from mercato.operators.loads import current_load_rows, current_loads, in_range
-from mercato.operators.quality import not_null_checks, unique_check
+from mercato.operators.quality import table_checks
 from mercato.operators.sinks import date_list
 from mercato.plans.model import StarModel
 from mercato.sources.shop import Shop
@@ -68,18 +68,13 @@ def build_assertions(
 ) -> DataFrame:
     """The sixteen not-null and whole-table uniqueness assertions on Silver and Gold."""
     checks = [
-        not_null_checks(silver_orders, "silver_orders", ["business_date", "order_id"]),
-        not_null_checks(silver_order_items, "silver_order_items", ["order_id", "product_id"]),
-        not_null_checks(silver_payments, "silver_payments", ["order_id"]),
-        not_null_checks(quarantine, "quarantine", ["failure_reason"]),
-        not_null_checks(fact_order_items, "fact_order_items", ["business_date", "product_id"]),
-        not_null_checks(dim_product, "dim_product", ["product_id", "product_category"]),
-        unique_check(silver_orders, "silver_orders", ["order_id"]),
-        unique_check(dim_product, "dim_product", ["product_id"]),
-        unique_check(silver_order_items, "silver_order_items", ["order_id", "order_item_id"]),
-        unique_check(silver_payments, "silver_payments", ["order_id", "payment_sequential"]),
-        unique_check(fact_order_items, "fact_order_items", ["business_date", "order_id", "order_item_id"]),
-        unique_check(report, "daily_revenue_by_category", ["business_date", "product_category"]),
+        table_checks(silver_orders, "silver_orders", ["business_date", "order_id"], ["order_id"]),
+        table_checks(silver_order_items, "silver_order_items", ["order_id", "product_id"], ["order_id", "order_item_id"]),
+        table_checks(silver_payments, "silver_payments", ["order_id"], ["order_id", "payment_sequential"]),
+        table_checks(quarantine, "quarantine", ["failure_reason"]),
+        table_checks(fact_order_items, "fact_order_items", ["business_date", "product_id"], ["business_date", "order_id", "order_item_id"]),
+        table_checks(dim_product, "dim_product", ["product_id", "product_category"], ["product_id"]),
+        table_checks(report, "daily_revenue_by_category", unique=["business_date", "product_category"]),
     ]
     return _union(checks)
 

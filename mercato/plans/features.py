@@ -62,7 +62,8 @@ def purchase_time_features(model: StarModel, customers: DataFrame) -> DataFrame:
     )
 
 
-def _numeric(features: DataFrame) -> DataFrame:
+def numeric(features: DataFrame) -> DataFrame:
+    """The features with the columns that vector_stages() reads."""
     return features.select(
         "*",
         F.coalesce(F.col("estimated_days"), F.lit(-1)).cast("double").alias("_estimated_days"),
@@ -73,23 +74,26 @@ def _numeric(features: DataFrame) -> DataFrame:
     )
 
 
+def vector_stages() -> list:
+    """Pipeline stages that turn numeric() features into one vector, `_features`."""
+    return [
+        StringIndexer(inputCol="_state", outputCol="_state_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["_state_ix"], outputCols=["_state_vec"], handleInvalid="keep"),
+        VectorAssembler(
+            inputCols=[
+                "purchase_hour", "purchase_dow", "_estimated_days", "items",
+                "_price_total", "_freight_total", "sellers", "_state_vec",
+            ],
+            outputCol="_features",
+        ),
+    ]
+
+
 def train_late_delivery(features: DataFrame, train_end, seed: int = 7) -> PipelineModel:
     """Fit a gradient-boosted trees classifier on labelled orders up to `train_end`."""
-    train = _numeric(features).where((F.col("business_date") <= F.lit(train_end).cast("date")) & F.col("label").isNotNull())
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="_state", outputCol="_state_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_state_ix"], outputCols=["_state_vec"], handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=[
-                    "purchase_hour", "purchase_dow", "_estimated_days", "items",
-                    "_price_total", "_freight_total", "sellers", "_state_vec",
-                ],
-                outputCol="_features",
-            ),
-            GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4, seed=seed),
-        ]
-    )
+    train = numeric(features).where((F.col("business_date") <= F.lit(train_end).cast("date")) & F.col("label").isNotNull())
+    trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4, seed=seed)
+    pipeline = Pipeline(stages=[*vector_stages(), trees])
     # Fitting reads its rows many times; without this, each time would start from the landed text.
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -130,7 +134,7 @@ def calibration(scored: DataFrame, folder: str, groups: int = 10) -> DataFrame:
 
 def score_late_delivery(fitted: PipelineModel, features: DataFrame, train_end, end=None) -> DataFrame:
     """Probability of lateness for labelled orders after `train_end` (up to `end`)."""
-    rows = _numeric(features).where((F.col("business_date") > F.lit(train_end).cast("date")) & F.col("label").isNotNull())
+    rows = numeric(features).where((F.col("business_date") > F.lit(train_end).cast("date")) & F.col("label").isNotNull())
     if end is not None:
         rows = rows.where(F.col("business_date") <= F.lit(end).cast("date"))
     scored = fitted.transform(rows)

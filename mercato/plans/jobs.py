@@ -27,7 +27,7 @@ from mercato import contracts as C
 from mercato.operators.copies import expand_copies
 from mercato.operators.loads import current_loads, newest_catalog_instant
 from mercato.operators.quality import raise_on_violations
-from mercato.operators.sinks import append_rows, date_list, rebuild_table, replace_partitions
+from mercato.operators.sinks import VERSION, append_rows, date_list, publish_version, replace_partitions, versions_path
 from mercato.plans import checks, gold, silver
 from mercato.plans.warehouse import SORT_KEYS, Warehouse
 from mercato.sources.shop import Shop
@@ -81,9 +81,9 @@ def build_facts(wh: Warehouse, start, end, dates=None) -> None:
 def build_dimensions(shop: Shop, wh: Warehouse, calendar_start=C.CALENDAR_START, calendar_end=C.CALENDAR_END) -> None:
     """Rebuild the product dimension from the newest catalog file, and the calendar."""
     dim = gold.dim_product_from(silver.silver_products(shop), silver.silver_product_categories(shop))
-    rebuild_table(dim, wh.path("dim_product"), ["product_id"])
+    publish_version(dim, wh.path("dim_product"), ["product_id"])
     spark = shop.shop_loads.sparkSession
-    rebuild_table(gold.dim_date(spark, calendar_start, calendar_end), wh.path("dim_date"), ["calendar_date"])
+    publish_version(gold.dim_date(spark, calendar_start, calendar_end), wh.path("dim_date"), ["calendar_date"])
 
 
 def report(wh: Warehouse, start=None, end=None) -> DataFrame:
@@ -109,7 +109,9 @@ def publish_report_view(wh: Warehouse, name: str = "daily_revenue_by_category")
                count(DISTINCT f.order_id) AS order_count,
                count(1) AS order_item_count
         FROM parquet.`{fact}` f
-        LEFT JOIN parquet.`{dim}` d ON d.product_id = f.product_id
+        LEFT JOIN (
+            SELECT * FROM parquet.`{dim}` WHERE {VERSION} = (SELECT max({VERSION}) FROM parquet.`{versions_path(dim)}`)
+        ) d ON d.product_id = f.product_id
         WHERE f.counts_as_revenue
         GROUP BY f.business_date, coalesce(nullif(d.product_category, ''), '{C.UNCATEGORIZED}')
         """

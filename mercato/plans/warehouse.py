@@ -11,52 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from mercato.operators.loads import in_range
-from mercato.operators.sinks import read_table
-
-
-_TYPES = {
-    "string": T.StringType(),
-    "int": T.IntegerType(),
-    "date": T.DateType(),
-    "timestamp": T.TimestampType(),
-    "timestamp_ntz": T.TimestampNTZType(),
-    "boolean": T.BooleanType(),
-    "decimal(18,2)": T.DecimalType(18, 2),
-}
-
-
-def _schema(columns: str) -> T.StructType:
-    """Schema from 'name type, name type, ...' using the few column types the tables have."""
-    fields = []
-    for item in columns.split(", "):
-        name, kind = item.split(" ", 1)
-        fields.append(T.StructField(name, _TYPES[kind], True))
-    return T.StructType(fields)
-
+from mercato.operators.sinks import read_newest_version, read_table
 
+_REVIEW = (
+    "review_id string, order_id string, review_score int, review_comment_title string, review_comment_message string, "
+    "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz"
+)
 SCHEMAS = {
-    "silver_orders": _schema(
+    "silver_orders": T.StructType.fromDDL(
         "order_id string, customer_id string, order_status string, purchased_at timestamp_ntz, "
         "estimated_delivery_at timestamp_ntz, delivered_at timestamp_ntz, business_date date"
     ),
-    "silver_order_items": _schema(
+    "silver_order_items": T.StructType.fromDDL(
         "order_id string, order_item_id int, product_id string, seller_id string, "
         "price decimal(18,2), freight decimal(18,2), business_date date"
     ),
-    "silver_payments": _schema(
+    "silver_payments": T.StructType.fromDDL(
         "order_id string, payment_sequential int, payment_type string, payment_installments int, "
         "payment_value decimal(18,2), business_date date"
     ),
-    "quarantine": _schema("entity string, record_key string, failure_reason string, loaded_at timestamp, business_date date"),
-    "fact_order_items": _schema(
+    "quarantine": T.StructType.fromDDL("entity string, record_key string, failure_reason string, loaded_at timestamp, business_date date"),
+    "fact_order_items": T.StructType.fromDDL(
         "order_id string, order_item_id int, product_id string, seller_id string, order_status string, "
         "price decimal(18,2), freight decimal(18,2), counts_as_revenue boolean, business_date date"
     ),
-    "dim_product": _schema("product_id string, product_category_name string, product_category string"),
-    "dim_date": _schema(
+    "dim_product": T.StructType.fromDDL("product_id string, product_category_name string, product_category string"),
+    "dim_date": T.StructType.fromDDL(
         "calendar_date date, year int, month int, day_of_month int, day_of_week int, is_weekend boolean"
     ),
-    "backfill_progress": _schema("chunk_start date, chunk_end date, sources string, finished_at timestamp"),
+    "silver_reviews": T.StructType.fromDDL(_REVIEW),
+    "quarantined_reviews": T.StructType.fromDDL(f"{_REVIEW}, failure_reason string"),
+    "backfill_progress": T.StructType.fromDDL("chunk_start date, chunk_end date, sources string, finished_at timestamp"),
 }
 
 # Column order of each table as callers see it (partition column first, as built).
@@ -78,6 +63,8 @@ COLUMNS = {
     ),
 }
 
+#: Tables that are always built whole.
+REBUILT = ("dim_product", "dim_date", "silver_reviews", "quarantined_reviews")
 PARTITIONED = ("silver_orders", "silver_order_items", "silver_payments", "quarantine", "fact_order_items")
 
 # Sort keys inside each written file (clustered storage for data skipping).
@@ -101,7 +88,8 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, table: str, start=None, end=None) -> DataFrame:
-        df = read_table(self.spark, self.path(table), SCHEMAS[table])
+        read = read_newest_version if table in REBUILT else read_table
+        df = read(self.spark, self.path(table), SCHEMAS[table])
         if table in COLUMNS:
             df = df.select(*COLUMNS[table])
         if table in PARTITIONED:

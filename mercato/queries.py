@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.contracts import SHOP_TABLE_COUNT_KEYS
 from mercato.operators.loads import current_load_rows, latest_snapshot
-from mercato.operators.sinks import rebuild_table
-from mercato.plans import baskets, checks, gold, history, jobs, reports, silver
+from mercato.operators.sinks import date_list, publish_version, rebuild_table
+from mercato.plans import baskets, checks, gold, history, jobs, reports, reviews, silver, summaries
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.session import fresh_dir
@@ -240,7 +240,7 @@ def publish_report(spark: SparkSession, folder: str) -> DataFrame:
     jobs.build_dimensions(shop, wh)
     previous = silver.catalog_dimension_before_newest(shop)
     if not previous.isEmpty():
-        rebuild_table(previous, wh.path("dim_product"), ["product_id"])
+        publish_version(previous, wh.path("dim_product"), ["product_id"])
     jobs.publish_report_view(wh, "daily_revenue_by_category")
     jobs.build_dimensions(shop, wh)
     return spark.newSession().table("daily_revenue_by_category")
@@ -442,6 +442,22 @@ def also_bought(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.also_bought(m, m.shop.shop_customers)
 
 
+def distinct_orders_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and customers per month, year and over all, answered from stored summaries."""
+    m = _model(spark, folder)
+    start, end = jobs.history_bounds(m.shop)
+    path = fresh_dir(spark, "order-summaries")
+    summaries.store_summaries(m, m.shop.shop_customers, path, date_list(start, end))
+    return summaries.distinct_in_ranges(spark, path, summaries.calendar_ranges(spark, start, end))
+
+
+def reviews_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review as it went to Silver or, with a reason, to the reviews' Quarantine."""
+    wh = _warehouse(spark)
+    reviews.build_reviews(read_shop(spark, folder), wh)
+    return wh.read("silver_reviews").unionByName(wh.read("quarantined_reviews"), allowMissingColumns=True)
+
+
 def purchase_time_features(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans import features
 
@@ -464,6 +480,19 @@ def late_delivery_model(spark: SparkSession, folder: str, train_end: str = "2018
     return features.score_late_delivery(PipelineModel.load(path), feats, train_end)
 
 
+def delivery_promise(spark: SparkSession, folder: str, train_end: str = "2018-03-31") -> DataFrame:
+    """Delivery dates to promise for orders after `train_end`, by a model learned from those before and kept."""
+    from pyspark.ml import PipelineModel
+
+    from mercato.plans import promises
+
+    m = _model(spark, folder)
+    orders = promises.checkout_orders(m, m.shop.shop_customers)
+    path = fresh_dir(spark, "delivery-promise-model")
+    promises.train_promise(orders, train_end).write().save(path)
+    return promises.promised_dates(PipelineModel.load(path), orders, train_end)
+
+
 def late_delivery_calibration(spark: SparkSession, folder: str, train_end: str = "2018-03-31") -> DataFrame:
     """Predicted against observed lateness of the orders that the model was not trained on."""
     from mercato.plans import features
