@@ -185,7 +185,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str
     verbatim passage of some item, of `window` words or more or the whole item. longest: words of the
     longest such passage. items: ids of the items with such passages, in order.
     """
-    result = T._parse_datatype_string(RESULTS)
+    result = T.StructType.fromDDL(RESULTS)
     added = result.fieldNames()
     none = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast(result["spans"].dataType).alias("spans"), F.lit(0).cast("long").alias("longest"), F.array().cast("array<string>").alias("items"))
     rows = docs.select(F.struct("*").alias("doc"), none.alias("found"))

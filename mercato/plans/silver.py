@@ -80,33 +80,76 @@ def _judge(collapsed: DataFrame, keys, valid: Column, tie_break, before_rank, re
     )
 
 
+# --- what each entity's rows are typed as, when a copy is valid, and the rules that a winner must pass ---
+
+
+def typed_orders(rows: DataFrame) -> DataFrame:
+    times = {
+        "purchased_at": "order_purchase_timestamp",
+        "estimated_delivery_at": "order_estimated_delivery_date",
+        "delivered_at": "order_delivered_customer_date",
+    }
+    return rows.withColumns({name: parse_timestamp(raw) for name, raw in times.items()})
+
+
+def typed_items(rows: DataFrame) -> DataFrame:
+    amounts = {"price_amount": parse_money("price"), "freight_amount": parse_money("freight_value")}
+    return rows.withColumns({"item_number": parse_int("order_item_id"), **amounts})
+
+
+def typed_payments(rows: DataFrame) -> DataFrame:
+    numbers = {"sequence_number": parse_int("payment_sequential"), "installments": parse_int("payment_installments")}
+    return rows.withColumns({**numbers, "amount": parse_money("payment_value")})
+
+
+def valid_order() -> Column:
+    return F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & F.col("order_status").isin(*C.KNOWN_ORDER_STATUSES)
+
+
+def valid_item() -> Column:
+    return F.col("product_id").isNotNull() & (F.col("price_amount") >= 0) & (F.col("freight_amount") >= 0)
+
+
+def order_rules() -> list[tuple[Column, str]]:
+    status = F.col("order_status")
+    return [
+        (F.col("customer_id").isNull(), "missing customer_id"),
+        (F.col("purchased_at").isNull(), "invalid order_purchase_timestamp"),
+        (status.isNull(), "missing order_status"),
+        (~status.isin(*C.KNOWN_ORDER_STATUSES), "unknown order_status"),
+    ]
+
+
+def parent_rules() -> list[tuple[Column, str]]:
+    return [
+        (F.col("_has_parent").isNull(), "unknown order"),
+        (F.col("_parent_reason").isNotNull(), "parent order quarantined"),
+    ]
+
+
+def item_rules() -> list[tuple[Column, str]]:
+    price, freight = F.col("price_amount"), F.col("freight_amount")
+    return [
+        *parent_rules(),
+        (F.col("product_id").isNull(), "missing product_id"),
+        (F.col("_known_product").isNull(), "unknown product"),
+        (price.isNull(), "invalid price"),
+        (price < 0, "negative price"),
+        (freight.isNull(), "invalid freight_value"),
+        (freight < 0, "negative freight_value"),
+    ]
+
+
+def payment_rules() -> list[tuple[Column, str]]:
+    amount = F.col("amount")
+    return [*parent_rules(), (amount.isNull(), "invalid payment_value"), (amount < 0, "negative payment_value")]
+
+
 def judge_orders(shop: Shop, start=None, end=None) -> DataFrame:
     """Judged order copies of each date's current load."""
     collapsed = _collapsed_current_load(shop.landed_orders, shop.shop_loads, C.ORDER_COLUMNS, start, end)
-    typed = collapsed.withColumns(
-        {
-            "purchased_at": parse_timestamp("order_purchase_timestamp"),
-            "estimated_delivery_at": parse_timestamp("order_estimated_delivery_date"),
-            "delivered_at": parse_timestamp("order_delivered_customer_date"),
-        }
-    )
-    status = F.col("order_status")
-    known_status = status.isin(*C.KNOWN_ORDER_STATUSES)
-    valid = F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & known_status
-    return _judge(
-        typed,
-        ORDER_KEY,
-        valid,
-        ORDER_TIE_BREAK,
-        [(F.col("order_id").isNull(), "missing order_id")],
-        "duplicate order_id",
-        [
-            (F.col("customer_id").isNull(), "missing customer_id"),
-            (F.col("purchased_at").isNull(), "invalid order_purchase_timestamp"),
-            (status.isNull(), "missing order_status"),
-            (~known_status, "unknown order_status"),
-        ],
-    )
+    missing = [(F.col("order_id").isNull(), "missing order_id")]
+    return _judge(typed_orders(collapsed), ORDER_KEY, valid_order(), ORDER_TIE_BREAK, missing, "duplicate order_id", order_rules())
 
 
 def parent_orders(judged_orders: DataFrame) -> DataFrame:
@@ -126,13 +169,6 @@ def _with_parent(collapsed: DataFrame, parents: DataFrame) -> DataFrame:
     return collapsed.join(parents, ["business_date", "order_id"], "left")
 
 
-def _parent_rules():
-    return [
-        (F.col("_has_parent").isNull(), "unknown order"),
-        (F.col("_parent_reason").isNotNull(), "parent order quarantined"),
-    ]
-
-
 def judge_order_items(
     shop: Shop, start=None, end=None, judged_orders: DataFrame | None = None, products: DataFrame | None = None
 ) -> DataFrame:
@@ -142,38 +178,14 @@ def judge_order_items(
     if products is None:
         products = silver_products(shop)
     collapsed = _collapsed_current_load(shop.landed_order_items, shop.shop_loads, C.ORDER_ITEM_COLUMNS, start, end)
-    typed = collapsed.withColumns(
-        {
-            "item_number": parse_int("order_item_id"),
-            "price_amount": parse_money("price"),
-            "freight_amount": parse_money("freight_value"),
-        }
-    )
-    typed = _with_parent(typed, parent_orders(judged_orders))
+    typed = _with_parent(typed_items(collapsed), parent_orders(judged_orders))
     known = products.select("product_id", F.lit(True).alias("_known_product"))
     typed = typed.join(known, "product_id", "left")
-    price, freight = F.col("price_amount"), F.col("freight_amount")
-    valid = F.col("product_id").isNotNull() & (price >= 0) & (freight >= 0)
-    return _judge(
-        typed,
-        ORDER_ITEM_KEY,
-        valid,
-        ORDER_ITEM_TIE_BREAK,
-        [
-            (F.col("order_id").isNull(), "missing order_id"),
-            (F.col("item_number").isNull(), "invalid order_item_id"),
-        ],
-        "duplicate order item",
-        _parent_rules()
-        + [
-            (F.col("product_id").isNull(), "missing product_id"),
-            (F.col("_known_product").isNull(), "unknown product"),
-            (price.isNull(), "invalid price"),
-            (price < 0, "negative price"),
-            (freight.isNull(), "invalid freight_value"),
-            (freight < 0, "negative freight_value"),
-        ],
-    )
+    missing = [
+        (F.col("order_id").isNull(), "missing order_id"),
+        (F.col("item_number").isNull(), "invalid order_item_id"),
+    ]
+    return _judge(typed, ORDER_ITEM_KEY, valid_item(), ORDER_ITEM_TIE_BREAK, missing, "duplicate order item", item_rules())
 
 
 def judge_payments(shop: Shop, start=None, end=None, judged_orders: DataFrame | None = None) -> DataFrame:
@@ -181,31 +193,12 @@ def judge_payments(shop: Shop, start=None, end=None, judged_orders: DataFrame |
     if judged_orders is None:
         judged_orders = judge_orders(shop, start, end)
     collapsed = _collapsed_current_load(shop.landed_payments, shop.shop_loads, C.PAYMENT_COLUMNS, start, end)
-    typed = collapsed.withColumns(
-        {
-            "sequence_number": parse_int("payment_sequential"),
-            "installments": parse_int("payment_installments"),
-            "amount": parse_money("payment_value"),
-        }
-    )
-    typed = _with_parent(typed, parent_orders(judged_orders))
-    amount = F.col("amount")
-    return _judge(
-        typed,
-        PAYMENT_KEY,
-        amount >= 0,
-        PAYMENT_TIE_BREAK,
-        [
-            (F.col("order_id").isNull(), "missing order_id"),
-            (F.col("sequence_number").isNull(), "invalid payment_sequential"),
-        ],
-        "duplicate payment",
-        _parent_rules()
-        + [
-            (amount.isNull(), "invalid payment_value"),
-            (amount < 0, "negative payment_value"),
-        ],
-    )
+    typed = _with_parent(typed_payments(collapsed), parent_orders(judged_orders))
+    missing = [
+        (F.col("order_id").isNull(), "missing order_id"),
+        (F.col("sequence_number").isNull(), "invalid payment_sequential"),
+    ]
+    return _judge(typed, PAYMENT_KEY, F.col("amount") >= 0, PAYMENT_TIE_BREAK, missing, "duplicate payment", payment_rules())
 
 
 # --- checked relations: every current-load row with its exact occurrence and reason -------
@@ -420,18 +413,20 @@ def latest_row_per_key(shop: Shop) -> DataFrame:
     first, then raw text ascending with NULL last), then the later business date. The pick
     is one ``min`` aggregate over a sort struct, so it combines map-side per key.
     """
-    rows = committed_rows(shop.landed_orders, shop.shop_loads).where(F.col("order_id").isNotNull())
-    status = F.col("order_status")
-    valid = (
-        F.col("customer_id").isNotNull()
-        & parse_timestamp("order_purchase_timestamp").isNotNull()
-        & status.isin(*C.KNOWN_ORDER_STATUSES)
-    )
-    order = F.struct(
-        (-F.unix_micros("_loaded_at")).alias("newest"),
-        rank_key(valid, ORDER_TIE_BREAK).alias("rank"),
-        (-F.unix_date("_business_date")).alias("latest_date"),
+    return best_row_per_order(committed_rows(shop.landed_orders, shop.shop_loads))
+
+
+def newest_first(rank: Column) -> Column:
+    """Sort key of landed rows: the newest load first, then a rank, then the later business date."""
+    return F.struct(
+        (-F.unix_micros("_loaded_at")).alias("newest"), rank.alias("rank"), (-F.unix_date("_business_date")).alias("latest_date")
     )
+
+
+def best_row_per_order(landed: DataFrame) -> DataFrame:
+    """The newest of the landed rows per order id; reading a row twice cannot change it."""
+    rows = typed_orders(landed.where(F.col("order_id").isNotNull()))
+    order = newest_first(rank_key(valid_order(), ORDER_TIE_BREAK))
     payload = F.struct(
         F.col("_business_date").alias("business_date"),
         F.col("_loaded_at").alias("loaded_at"),
@@ -478,27 +473,9 @@ def _current(landed: DataFrame, shop_loads: DataFrame, start, end, every_load: b
 def order_winners(shop: Shop, start=None, end=None, every_load: bool = False) -> DataFrame:
     """The rank-1 copy of every (date, order id) of a load with its reason (NULL when valid)."""
     rows = _current(shop.landed_orders, shop.shop_loads, start, end, every_load).where(F.col("order_id").isNotNull())
-    rows = rows.withColumns(
-        {
-            "purchased_at": parse_timestamp("order_purchase_timestamp"),
-            "estimated_delivery_at": parse_timestamp("order_estimated_delivery_date"),
-            "delivered_at": parse_timestamp("order_delivered_customer_date"),
-        }
-    )
-    status = F.col("order_status")
-    known = status.isin(*C.KNOWN_ORDER_STATUSES)
-    valid = F.col("customer_id").isNotNull() & F.col("purchased_at").isNotNull() & known
     payload = ["customer_id", "order_status", "purchased_at", "estimated_delivery_at", "delivered_at"]
-    w = _winners(rows, [*ORDER_KEY, "loaded_at"], valid, ORDER_TIE_BREAK, payload)
-    reason = first_failure(
-        [
-            (F.col("customer_id").isNull(), "missing customer_id"),
-            (F.col("purchased_at").isNull(), "invalid order_purchase_timestamp"),
-            (F.col("order_status").isNull(), "missing order_status"),
-            (~F.col("order_status").isin(*C.KNOWN_ORDER_STATUSES), "unknown order_status"),
-        ]
-    )
-    return w.withColumn(FIRST_REASON, reason)
+    w = _winners(typed_orders(rows), [*ORDER_KEY, "loaded_at"], valid_order(), ORDER_TIE_BREAK, payload)
+    return w.withColumn(FIRST_REASON, first_failure(order_rules()))
 
 
 def _winner_parents(orders: DataFrame) -> DataFrame:
@@ -513,53 +490,24 @@ def item_winners(
     """The rank-1 copy of every (date, order id, item number) of a load with its reason."""
     orders = order_winners(shop, start, end, every_load) if orders is None else orders
     products = silver_products(shop) if products is None else products
-    rows = _current(shop.landed_order_items, shop.shop_loads, start, end, every_load).withColumns(
-        {
-            "item_number": parse_int("order_item_id"),
-            "price_amount": parse_money("price"),
-            "freight_amount": parse_money("freight_value"),
-        }
-    )
+    rows = typed_items(_current(shop.landed_order_items, shop.shop_loads, start, end, every_load))
     rows = rows.where(F.col("order_id").isNotNull() & F.col("item_number").isNotNull())
-    price, freight = F.col("price_amount"), F.col("freight_amount")
-    valid = F.col("product_id").isNotNull() & (price >= 0) & (freight >= 0)
     payload = ["order_item_id", "product_id", "seller_id", "price_amount", "freight_amount"]
-    w = _winners(rows, [*ORDER_ITEM_KEY, "loaded_at"], valid, ORDER_ITEM_TIE_BREAK, payload)
+    w = _winners(rows, [*ORDER_ITEM_KEY, "loaded_at"], valid_item(), ORDER_ITEM_TIE_BREAK, payload)
     w = w.join(_winner_parents(orders), ["business_date", "loaded_at", "order_id"], "left")
     w = w.join(products.select("product_id", F.lit(True).alias("_known_product")), "product_id", "left")
-    reason = first_failure(
-        _parent_rules()
-        + [
-            (F.col("product_id").isNull(), "missing product_id"),
-            (F.col("_known_product").isNull(), "unknown product"),
-            (price.isNull(), "invalid price"),
-            (price < 0, "negative price"),
-            (freight.isNull(), "invalid freight_value"),
-            (freight < 0, "negative freight_value"),
-        ]
-    )
-    return w.withColumn(FIRST_REASON, reason)
+    return w.withColumn(FIRST_REASON, first_failure(item_rules()))
 
 
 def payment_winners(shop: Shop, start=None, end=None, orders: DataFrame | None = None) -> DataFrame:
     """The rank-1 copy of every (date, order id, payment sequence) with its reason."""
     orders = order_winners(shop, start, end) if orders is None else orders
-    rows = _current(shop.landed_payments, shop.shop_loads, start, end).withColumns(
-        {
-            "sequence_number": parse_int("payment_sequential"),
-            "installments": parse_int("payment_installments"),
-            "amount": parse_money("payment_value"),
-        }
-    )
+    rows = typed_payments(_current(shop.landed_payments, shop.shop_loads, start, end))
     rows = rows.where(F.col("order_id").isNotNull() & F.col("sequence_number").isNotNull())
-    amount = F.col("amount")
     payload = ["payment_sequential", "payment_type", "installments", "amount"]
-    w = _winners(rows, [*PAYMENT_KEY, "loaded_at"], amount >= 0, PAYMENT_TIE_BREAK, payload)
+    w = _winners(rows, [*PAYMENT_KEY, "loaded_at"], F.col("amount") >= 0, PAYMENT_TIE_BREAK, payload)
     w = w.join(_winner_parents(orders), ["business_date", "loaded_at", "order_id"], "left")
-    reason = first_failure(
-        _parent_rules() + [(amount.isNull(), "invalid payment_value"), (amount < 0, "negative payment_value")]
-    )
-    return w.withColumn(FIRST_REASON, reason)
+    return w.withColumn(FIRST_REASON, first_failure(payment_rules()))
 
 
 def valid_only(winners: DataFrame) -> DataFrame:

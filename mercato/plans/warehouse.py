@@ -18,30 +18,30 @@ _REVIEW = (
     "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz"
 )
 SCHEMAS = {
-    "silver_orders": T.StructType.fromDDL(
+    "silver_orders": (
         "order_id string, customer_id string, order_status string, purchased_at timestamp_ntz, "
         "estimated_delivery_at timestamp_ntz, delivered_at timestamp_ntz, business_date date"
     ),
-    "silver_order_items": T.StructType.fromDDL(
+    "silver_order_items": (
         "order_id string, order_item_id int, product_id string, seller_id string, "
         "price decimal(18,2), freight decimal(18,2), business_date date"
     ),
-    "silver_payments": T.StructType.fromDDL(
+    "silver_payments": (
         "order_id string, payment_sequential int, payment_type string, payment_installments int, "
         "payment_value decimal(18,2), business_date date"
     ),
-    "quarantine": T.StructType.fromDDL("entity string, record_key string, failure_reason string, loaded_at timestamp, business_date date"),
-    "fact_order_items": T.StructType.fromDDL(
+    "quarantine": "entity string, record_key string, failure_reason string, loaded_at timestamp, business_date date",
+    "fact_order_items": (
         "order_id string, order_item_id int, product_id string, seller_id string, order_status string, "
         "price decimal(18,2), freight decimal(18,2), counts_as_revenue boolean, business_date date"
     ),
-    "dim_product": T.StructType.fromDDL("product_id string, product_category_name string, product_category string"),
-    "dim_date": T.StructType.fromDDL(
+    "dim_product": "product_id string, product_category_name string, product_category string",
+    "dim_date": (
         "calendar_date date, year int, month int, day_of_month int, day_of_week int, is_weekend boolean"
     ),
-    "silver_reviews": T.StructType.fromDDL(_REVIEW),
-    "quarantined_reviews": T.StructType.fromDDL(f"{_REVIEW}, failure_reason string"),
-    "backfill_progress": T.StructType.fromDDL("chunk_start date, chunk_end date, sources string, finished_at timestamp"),
+    "silver_reviews": _REVIEW,
+    "quarantined_reviews": f"{_REVIEW}, failure_reason string",
+    "backfill_progress": "chunk_start date, chunk_end date, sources string, finished_at timestamp",
 }
 
 # Column order of each table as callers see it (partition column first, as built).
@@ -89,7 +89,7 @@ class Warehouse:
 
     def read(self, table: str, start=None, end=None) -> DataFrame:
         read = read_newest_version if table in REBUILT else read_table
-        df = read(self.spark, self.path(table), SCHEMAS[table])
+        df = read(self.spark, self.path(table), T.StructType.fromDDL(SCHEMAS[table]))
         if table in COLUMNS:
             df = df.select(*COLUMNS[table])
         if table in PARTITIONED:

@@ -1,13 +1,12 @@
 """Maintain the newest committed landed row per order from two file streams.
 
-Landed rows and manifest rows arrive independently and in any order. One query writes both
-to a table of arrivals, batch by batch, and releases a landed row as soon as both it and a
-manifest row committing its load have arrived, whichever came first. It keeps no state: what
-waits for its commit waits in the table. A repeated batch overwrites itself. A second query keeps per-order state with a streaming
-aggregation: the best row under the newest-load ordering (see
-``mercato.plans.silver.latest_row_per_key``). Each update is appended with its batch id,
-and readers take every order's last update. Both queries checkpoint, so a restart resumes
-without losing or repeating rows.
+Landed rows and manifest rows arrive independently and in any order. One query writes both to a table
+of arrivals, by month and batch, and releases a landed row as soon as both it and a manifest row
+committing its load have arrived, whichever came first. It keeps no state: what waits for its commit
+waits in the table, of which a batch reads only the months that it touches. A repeated batch overwrites
+itself. A second query keeps per-order state with a streaming aggregation: the best row under the
+newest-load ordering (see ``mercato.plans.silver.best_row_per_order``). Both queries checkpoint, so a
+restart resumes without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -16,92 +15,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato import contracts as C
-from mercato.functions.parsing import parse_timestamp
-from mercato.operators.copies import rank_key
-from mercato.plans.silver import ORDER_TIE_BREAK
+from mercato.plans.silver import best_row_per_order
+from mercato.streaming.changes import Changes
 
 LOAD = ["_business_date", "_loaded_at"]
-LATEST_COLUMNS = ("order_id", "business_date", "loaded_at", "customer_id", "order_status", "order_purchase_timestamp")
+LATEST = "order_id string, business_date date, loaded_at timestamp, customer_id string, order_status string, order_purchase_timestamp string"
 
 
 def release_batch(arrived: DataFrame, batch_id: int) -> DataFrame:
     """Landed rows that a batch makes visible.
 
-    arrived: all rows so far with their `_batch`; `_commit` marks manifest rows. A batch
-    releases its own rows of committed loads, and earlier rows of loads first committed now.
+    arrived: rows so far with their `_batch`, at least those of the dates that the batch holds;
+    `_commit` marks manifest rows. A batch releases its own rows of committed loads, and earlier
+    rows of loads first committed now.
     """
     commits = arrived.where("_commit").groupBy(*LOAD).agg(F.min("_batch").alias("_first"))
     new = commits.where(F.col("_first") == batch_id).drop("_first")
-    # One value per business date; pushed into the scan, it skips the files of other dates.
-    dates = [r[0] for r in new.select("_business_date").distinct().collect()]
     rows = arrived.where("NOT _commit")
     own = rows.where(F.col("_batch") == batch_id).join(commits, LOAD, "left_semi")
-    earlier = rows.where((F.col("_batch") < batch_id) & F.col("_business_date").isin(*dates)).join(new, LOAD, "left_semi")
-    return own.unionByName(earlier).drop("_commit", "_batch")
-
-
-def best_row_per_order(rows: DataFrame) -> DataFrame:
-    """Per order id the newest-load row (ties: order ranking, then later date) as one
-    ``min(struct)`` aggregate; a repeated release of the same row cannot change it."""
-    rows = rows.where(F.col("order_id").isNotNull())
-    valid = (
-        F.col("customer_id").isNotNull()
-        & parse_timestamp("order_purchase_timestamp").isNotNull()
-        & F.col("order_status").isin(*C.KNOWN_ORDER_STATUSES)
-    )
-    order = F.struct(
-        (-F.unix_micros("_loaded_at")).alias("newest"),
-        rank_key(valid, ORDER_TIE_BREAK).alias("rank"),
-        (-F.unix_date("_business_date")).alias("latest_date"),
-    )
-    payload = F.struct(
-        F.col("_business_date").alias("business_date"),
-        F.col("_loaded_at").alias("loaded_at"),
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-    )
-    best = rows.groupBy("order_id").agg(F.min(F.struct(order.alias("o"), payload.alias("p"))).alias("_w"))
-    return best.select("order_id", *[F.col(f"_w.p.{c}").alias(c) for c in LATEST_COLUMNS[1:]])
+    earlier = rows.where(F.col("_batch") < batch_id).join(new, LOAD, "left_semi")
+    return own.unionByName(earlier).drop("_commit", "_batch", "_month")
 
 
 def start_release(landed: DataFrame, manifest: DataFrame, arrived_path: str, released_path: str, checkpoint: str):
     """Query 1: both streams to a table of arrivals, and committed landed rows to another."""
     commits = manifest.select(*LOAD, F.lit(True).alias("_commit"))
     both = landed.withColumn("_commit", F.lit(False)).unionByName(commits, allowMissingColumns=True)
-    schema = T.StructType([*both.schema.fields, T.StructField("_batch", T.LongType())])
+    added = [T.StructField("_month", T.StringType()), T.StructField("_batch", T.LongType())]
+    schema = T.StructType([*both.schema.fields, *added])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.sortWithinPartitions("_commit", "_business_date").write.mode("overwrite").parquet(f"{arrived_path}/_batch={batch_id}")
-        arrived = batch.sparkSession.read.schema(schema).parquet(arrived_path)
+        month = F.date_format("_business_date", "yyyy-MM").alias("_month")
+        rows = batch.select("*", month, F.lit(batch_id).cast("long").alias("_batch")).sortWithinPartitions("_month", "_commit", "_business_date")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_month", "_batch").parquet(arrived_path)
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        # A commit may be of any row of its month, and of no other.
+        read = batch.sparkSession.read.schema(schema).option("basePath", arrived_path)
+        arrived = read.parquet(*(f"{arrived_path}/_month={m}" for m in months)) if months else rows
         release_batch(arrived, batch_id).write.mode("overwrite").parquet(f"{released_path}/_batch={batch_id}")
 
     return both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def start_latest(released: DataFrame, updates_path: str, checkpoint: str):
-    """Query 2: per-order state as a streaming aggregation; updates appended per batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{updates_path}/_batch={batch_id}"
-        )
-
-    return (
-        best_row_per_order(released)
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Query 2: per-order state as a streaming aggregation; the orders that a batch changed are kept."""
+    changes = Changes(released.sparkSession, updates_path, LATEST, ["order_id"])
+    stream = best_row_per_order(released).writeStream.outputMode("update").foreachBatch(changes.add)
+    return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_latest(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Every order's last update."""
-    updates = spark.read.parquet(updates_path)
-    last = updates.groupBy("order_id").agg(
-        F.max_by(F.struct(*LATEST_COLUMNS[1:]), "_batch_id").alias("_u")
-    )
-    return last.select("order_id", *[F.col(f"_u.{c}").alias(c) for c in LATEST_COLUMNS[1:]])
+    """Every order's newest row."""
+    return Changes(spark, updates_path, LATEST, ["order_id"]).newest()
