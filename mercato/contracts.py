@@ -136,38 +136,6 @@ SOURCE_CONSTRAINTS = (
     ("shop_reviews", "order_id", "not_null"),
 )
 
-# Rejection reasons in rule order; the first rule that fires labels the row.
-ORDER_REASONS = (
-    "missing order_id",
-    "duplicate order_id",
-    "missing customer_id",
-    "invalid order_purchase_timestamp",
-    "missing order_status",
-    "unknown order_status",
-)
-ORDER_ITEM_REASONS = (
-    "missing order_id",
-    "invalid order_item_id",
-    "duplicate order item",
-    "unknown order",
-    "parent order quarantined",
-    "missing product_id",
-    "unknown product",
-    "invalid price",
-    "negative price",
-    "invalid freight_value",
-    "negative freight_value",
-)
-PAYMENT_REASONS = (
-    "missing order_id",
-    "invalid payment_sequential",
-    "duplicate payment",
-    "unknown order",
-    "parent order quarantined",
-    "invalid payment_value",
-    "negative payment_value",
-)
-
 # Default calendar bounds of the date dimension.
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2018-12-31"

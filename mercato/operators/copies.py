@@ -19,6 +19,7 @@ group into one task:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,27 +86,37 @@ def expand_copies(df: DataFrame, count: str | Column, index: str = "_copy") -> D
     return chunks.withColumn(index, F.explode(copies)).drop("_chunk", "_n")
 
 
+def _met(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which NULL keys meet."""
+    right = right.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(Column.__and__, (left[k].eqNullSafe(right[f"_k_{k}"]) for k in keys))
+    return left.join(right, same).drop(*(f"_k_{k}" for k in keys))
+
+
 def number_copies(collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence") -> DataFrame:
     """Expand collapsed rows into individual rows numbered 1.. within their key by rank.
 
-    `rank` comes from ``rank_key``. A key's copies are cut into stretches by what its rank starts
-    with: validity, and the first characters of the first ranked column. Stretches follow each
-    other in rank order, so a row's number is its place in its stretch plus the copies in earlier
-    ones. A key that holds a large share of all rows is thus spread over tasks.
+    `rank` comes from ``rank_key`` over two columns at least. A key that holds a large share of all
+    rows is cut into stretches by how its rank starts, and these into shorter ones by how it goes on:
+    an order's copies by status and then by purchase hour, say. A row's number is its place in its
+    short stretch, plus the copies in earlier ones, plus those in earlier long ones. So no task
+    orders all copies of a key.
     """
     ranked = collapsed.withColumn(RANK, rank)
-    start = F.col(f"{RANK}.v0").cast("string").substr(1, 2)
-    ranked = ranked.withColumn("_stretch", F.struct(F.col(f"{RANK}.invalid"), F.col(f"{RANK}.n0"), F.coalesce(start, F.lit("")).alias("start")))
-    within = Window.partitionBy(*keys, "_stretch").orderBy(RANK).rowsBetween(Window.unboundedPreceding, -1)
-    placed = ranked.withColumn("_before", F.coalesce(F.sum(COPIES).over(within), F.lit(0)))
-    totals = ranked.groupBy(*keys, "_stretch").agg(F.sum(COPIES).alias("_total"))
-    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_earlier", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
-    totals = totals.select(*(F.col(k).alias(f"_k_{k}") for k in keys), F.col("_stretch").alias("_k_stretch"), "_earlier")
-    same = placed["_stretch"] == F.col("_k_stretch")
-    for k in keys:
-        same = same & placed[k].eqNullSafe(F.col(f"_k_{k}"))
-    offsets = placed.join(totals, same).drop("_k_stretch", "_stretch", *(f"_k_{k}" for k in keys))
-    expanded = expand_copies(offsets, COPIES, "_i")
-    number = F.col("_before") + F.col("_earlier") + F.col("_i")
-    return expanded.withColumn(name, number.cast("int")).drop("_before", "_earlier", "_i", RANK)
+    v0, v1 = (F.coalesce(F.col(f"{RANK}.v{i}").cast("string"), F.lit("")) for i in (0, 1))
+    flags = [F.col(f"{RANK}.{f}") for f in ("invalid", "n0", "n1")]
+    ranked = ranked.withColumns({"_long": F.struct(*flags[:2], v0.substr(1, 2)), "_short": F.struct(v0, flags[2], v1.substr(1, 13))})
+    long, short = [*keys, "_long"], [*keys, "_long", "_short"]
+
+    def earlier(within: Sequence[str], order: str, count: str) -> Column:
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(before), F.lit(0))
+
+    shorts = ranked.groupBy(*short).agg(F.sum(COPIES).alias("_n"))
+    longs = shorts.groupBy(*long).agg(F.sum("_n").alias("_n")).select(*long, earlier(keys, "_long", "_n").alias("_before_long"))
+    shorts = shorts.select(*short, earlier(long, "_short", "_n").alias("_before_short"))
+    placed = ranked.withColumn("_before", earlier(short, RANK, COPIES))
+    offsets = _met(placed, _met(shorts, longs, long), short)
+    expanded = expand_copies(offsets.drop("_long", "_short", RANK), COPIES, "_i")
+    number = F.col("_before") + F.col("_before_short") + F.col("_before_long") + F.col("_i")
+    return expanded.withColumn(name, number.cast("int")).drop("_before", "_before_short", "_before_long", "_i")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from mercato.operators.copies import number_copies, rank_key
 from mercato.operators.quality import AssertionFailed
 from mercato.plans import checks, features, jobs
 from mercato.plans.model import StarModel
@@ -76,3 +77,26 @@ def test_a_violated_assertion_fails_the_build(spark, scratch):
     shop = standard().land(D2, T2, [*orders, again], items, payments).shop(spark)
     with pytest.raises(AssertionFailed, match=r"silver_orders unique\(order_id\)=1"):
         jobs.backfill(shop, Warehouse(spark, scratch), D, D2)
+
+
+def test_a_key_with_a_third_of_all_rows_is_numbered_over_tasks(spark):
+    """Copies of one key that start alike are told apart by what follows, and no task gets most of them."""
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id").cast("string")).alias("k"),
+        F.lit("delivered").alias("status"),
+        F.format_string("2018-01-%02d %02d:00:00", F.col("id") % 28 + 1, F.col("id") % 24).alias("at"),
+        (F.col("id") % 2 + 1).alias("copies"),
+    )
+    copies = rows.groupBy("k", "status", "at").agg(F.sum("copies").alias("copies"))
+    numbered = number_copies(copies, ["k"], rank_key(F.lit(True), ["status", "at"]))
+    hot = numbered.where("k IS NULL").orderBy("occurrence").collect()
+    assert [r.occurrence for r in hot] == list(range(1, len(hot) + 1)) and [r["at"] for r in hot] == sorted(r["at"] for r in hot)
+
+
+def test_an_order_without_status_counts_on_neither_side(spark):
+    """Such an order is quarantined, and the landed source leaves it out too."""
+    lost = [("N1", "k18", None, "2018-03-09 10:00:00", None, None)]
+    shop = standard().land(D, T2, bought(D)[0] + lost, [*bought(D)[1], ("N1", "1", "mug", "v2", "15.25", "7.75")]).shop(spark)
+    m = StarModel(shop)
+    row = checks.reconcile_revenue(shop, m.daily_revenue_by_category, m.quarantine_counts).first()
+    assert row.matches and row.source_revenue == row.gold_revenue > 0 and row.quarantined_rows == 2
