@@ -96,16 +96,17 @@ def _met(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
 def number_copies(collapsed: DataFrame, keys: Sequence[str], rank: Column, name: str = "occurrence") -> DataFrame:
     """Expand collapsed rows into individual rows numbered 1.. within their key by rank.
 
-    `rank` comes from ``rank_key`` over two columns at least. A key that holds a large share of all
+    `rank` comes from ``rank_key``. A key that holds a large share of all
     rows is cut into stretches by how its rank starts, and these into shorter ones by how it goes on:
     an order's copies by status and then by purchase hour, say. A row's number is its place in its
     short stretch, plus the copies in earlier ones, plus those in earlier long ones. So no task
     orders all copies of a key.
     """
     ranked = collapsed.withColumn(RANK, rank)
-    v0, v1 = (F.coalesce(F.col(f"{RANK}.v{i}").cast("string"), F.lit("")) for i in (0, 1))
-    flags = [F.col(f"{RANK}.{f}") for f in ("invalid", "n0", "n1")]
-    ranked = ranked.withColumns({"_long": F.struct(*flags[:2], v0.substr(1, 2)), "_short": F.struct(v0, flags[2], v1.substr(1, 13))})
+    second = int("v1" in ranked.schema[RANK].dataType.fieldNames())
+    v0, v1 = (F.coalesce(F.col(f"{RANK}.v{i}").cast("string"), F.lit("")) for i in (0, second))
+    start = F.struct(f"{RANK}.invalid", f"{RANK}.n0", v0.substr(1, 2))
+    ranked = ranked.withColumns({"_long": start, "_short": F.struct(v0, f"{RANK}.n{second}", v1.substr(1, 13))})
     long, short = [*keys, "_long"], [*keys, "_long", "_short"]
 
     def earlier(within: Sequence[str], order: str, count: str) -> Column:

@@ -64,7 +64,7 @@ def test_random_loads_match_duckdb(spark, seed):
 
 def test_checked_numbering_over_partitions_matches_duckdb(spark):
     # Forces the partition-spread numbering that very wide keys use.
-    shop = _random_shop(2).shop(spark)
+    shop = random_shop(2).shop(spark)
     for name, df in {
         "ORDERS_CHECKED": silver.orders_checked(shop),
         "ORDER_ITEMS_CHECKED": silver.order_items_checked(shop),
