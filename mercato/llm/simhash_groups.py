@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,7 +161,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def links(prints: DataFrame) -> DataFrame:
     """Links a, b between distinct fingerprints (column fingerprint) that join all near ones."""
     keyed = prints.select("fingerprint", F.explode(_chain_keys(F.col("fingerprint"))).alias("key"))
-    counted = keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    # Counts are summed up before they move, and a key that very many share is split by the join.
+    counted = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("long")
     met = (

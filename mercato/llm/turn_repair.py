@@ -121,16 +121,17 @@ def _ordered(turns: DataFrame, key: str) -> DataFrame:
 def _chunks(rows: DataFrame) -> DataFrame:
     """conversation, first and last number, roles and faults (a letter for each row) of all chunks."""
     first = rows.groupBy("conversation", "role", F.sha2("text", 256)).agg(F.min("number").alias("number"))
-    met = rows.join(first.select("number", F.lit(True).alias("new")), "number", "left")
     initial = F.substring("role", 1, 1)
     role = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
-    fault = (
+    alone = (
         F.when(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), "b")
-        .when(F.col("new").isNull(), "d")
         .when(~F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z"), "t")
         .otherwise("-")
     )
-    listed = F.array_sort(F.collect_list(F.struct("number", role.alias("role"), fault.alias("fault"))))
+    letters = rows.select("conversation", "number", role.alias("role"), alone.alias("alone"))
+    met = letters.join(first.select("number", F.lit(True).alias("new")), "number", "left")
+    fault = F.when((F.col("alone") != "b") & F.col("new").isNull(), "d").otherwise(F.col("alone"))
+    listed = F.array_sort(F.collect_list(F.struct("number", "role", fault.alias("fault"))))
     grouped = met.groupBy("conversation", F.shiftright("number", CHUNK_BITS).alias("chunk")).agg(listed.alias("rows"))
     return grouped.select(
         "conversation", F.col("rows")[0]["number"].alias("first"), F.element_at("rows", -1)["number"].alias("last"), F.array_join("rows.role", "").alias("roles"), F.array_join("rows.fault", "").alias("faults")
