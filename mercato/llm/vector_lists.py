@@ -3,14 +3,14 @@
 A bounded sample of the vectors is halved again and again at the median between two centres, which
 gives lists of equal size. Every vector goes to the list of its nearest centroid and, near a
 boundary, to all lists whose centroid is hardly farther. Centroids are found by walking a graph of
-their neighbours in memory. A query reads the lists with the nearest centroids. How many is
-measured on each table: so many that they hold nearly all true neighbours of a sample of queries,
-which a search of all vectors finds. Scores are exact cosines in double precision.
+their neighbours in memory. A query reads the lists whose centroid is within a ratio of its nearest
+distance. The ratio is measured on each table: so wide that these lists hold nearly all true neighbours
+of a sample of queries, which a search of all vectors finds. Scores are exact cosines in double precision.
 
 Lists that hold more vectors than planned are cut into parts that are searched side by side. Of
 equal vectors only the k + 1 with the smallest ids are listed: ties go to smaller ids, so others
 can't be among the k nearest. Vectors that are null, zero, or hold null or non-finite components
-take no part. Repeated ids count once. Vectors must have one length; others take no part either.
+take no part. Of rows that share an id the one with the smallest vector counts. Vectors must have one length; others take no part either.
 """
 
 from __future__ import annotations
@@ -86,9 +86,26 @@ class Lists:
             found += [b[k][:most] for b, k in zip(beam, kept, strict=True)]
         return found
 
-    def ranked(self, x: np.ndarray) -> np.ndarray:
-        """For each unit vector all lists, those with the nearest centroids first."""
-        return np.argsort(-(x @ self.centroids.T), axis=1, kind="stable")
+    def distances(self, x: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.clip(2 - 2 * (x @ self.centroids.T), 0, None))
+
+    def within(self, x: np.ndarray, ratio: float) -> list[np.ndarray]:
+        """For each unit vector the lists that a walk finds within a ratio of the nearest distance.
+
+        The walk spreads from a few centroids to the neighbours of all that lie within the ratio of the
+        nearest one so far, and measures each centroid once.
+        """
+        starts = np.unique(np.linspace(0, len(self.centroids) - 1, 16).astype(int))
+        found = []
+        for one in x:
+            distance, front = np.full(len(self.centroids), np.inf), starts
+            while len(front):
+                distance[front] = np.sqrt(np.clip(2 - 2 * (self.centroids[front] @ one), 0, None))
+                near = front[distance[front] <= ratio * distance.min() + 1e-6]
+                reached = np.unique(self.neighbours[near])
+                front = reached[np.isinf(distance[reached])]
+            found.append(np.flatnonzero(distance <= ratio * distance.min() + 1e-6))
+        return found
 
 
 def _halves(x: np.ndarray, lists: int) -> list[np.ndarray]:
@@ -141,16 +158,16 @@ def _listed(df: DataFrame, key: str, vector: str, model: Lists, near: Callable[[
     return source.mapInArrow(run, "id long, vector array<double>, list int")
 
 
-def lists_to_read(
+def reading_ratio(
     vectors: DataFrame, queries: DataFrame, key: str, vector: str, model: Lists, k: int, near: Callable[[Lists, np.ndarray], list[np.ndarray]], recall: float, sample: int = 200
-) -> int:
-    """How many lists a query must read to meet that share of its k nearest vectors.
+) -> float:
+    """Up to which distance ratio a query must read lists to meet that share of its k nearest vectors.
 
     Measured on a sample of different queries against all vectors; near names a vector's lists.
     """
     drawn = queries.dropDuplicates([vector]).orderBy(F.xxhash64(vector), key).limit(sample).select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).collect()
     if not drawn:
-        return 1
+        return 1.0
     asked, asks = np.array([r[0] for r in drawn]), _unit(np.array([r[1] for r in drawn]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +190,17 @@ def lists_to_read(
     order = Window.partitionBy("query").orderBy(F.desc("cosine"))
     true = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query", "vector").collect()
     if not true:
-        return 1
-    place = np.argsort(model.ranked(asks), axis=1)
-    lists = near(model, np.array([r.vector for r in true]))
-    return 1 + int(np.quantile([place[r.query, own].min() for r, own in zip(true, lists, strict=True)], recall, method="higher"))
+        return 1.0
+    held = [(r.query, own) for r, own in zip(true, near(model, np.array([r.vector for r in true])), strict=True)]
+    distance = model.distances(asks)
+    least = np.maximum(distance.min(axis=1), 1e-6)
+    ratio = float(np.quantile([distance[q, own].min() / least[q] for q, own in held], recall, method="higher"))
+    # The walk may miss lists that lie within the ratio; a wider one then makes up for them.
+    while True:
+        read = model.within(asks, ratio)
+        if np.mean([np.isin(own, read[q]).any() for q, own in held]) >= recall or min(map(len, read)) == len(model.centroids):
+            return ratio
+        ratio = 1.05 * ratio + 0.01
 
 
 def nearest(
@@ -190,9 +214,9 @@ def nearest(
     known = usable(vectors, vector).select(key, vector)
     width = known.select(F.size(vector).alias("n")).groupBy("n").count().orderBy(F.desc("count"), "n").first()
     known = known.filter(F.size(vector) == (width["n"] if width else 0))
-    queries = usable(queries, vector).filter(F.size(vector) == (width["n"] if width else 0)).select(key, vector).dropDuplicates([key])
+    queries = usable(queries, vector).filter(F.size(vector) == (width["n"] if width else 0)).groupBy(key).agg(F.min(vector).alias(vector))
     equal = Window.partitionBy(vector).orderBy(key)
-    first = known.dropDuplicates([key]).withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k + 1).drop("_n")
+    first = known.groupBy(key).agg(F.min(vector).alias(vector)).withColumn("_n", F.row_number().over(equal)).filter(F.col("_n") <= k + 1).drop("_n")
     first = saved(first, "vectors")
     model = fit(first, vector)
 
@@ -200,10 +224,10 @@ def nearest(
         return lists.near(x, overlap, copies)
 
     postings = saved(_listed(first, key, vector, model, near, 8192), "posting-lists")
-    probes = lists_to_read(first, queries, key, vector, model, k, near, recall)
+    ratio = reading_ratio(first, queries, key, vector, model, k, near, recall)
     parts = F.broadcast(postings.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts")))
     members = postings.join(parts, "list").select("list", F.pmod("id", "parts").cast("int").alias("part"), F.lit(False).alias("asks"), "id", "vector")
-    asked = _listed(queries, key, vector, model, lambda lists, x: list(lists.ranked(x)[:, :probes]), max(1, min(512, 40_000 // probes))).join(parts, "list")
+    asked = _listed(queries, key, vector, model, lambda lists, x: lists.within(x, ratio), max(1, 40_000 // len(model.centroids))).join(parts, "list")
     asked = asked.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asks"), "id", "vector")
 
     def search(table: pa.Table) -> pa.Table:

@@ -55,3 +55,12 @@ def test_copies_of_a_text_are_drawn_once(spark):
     model = toxicity.fit(frame(spark, toxic + [copied + " grubble"] * 400), frame(spark, clean + toxic[:20]), 0.1)
     got = {r.doc_id: r.score for r in toxicity.score(frame(spark, [copied, toxic[30]]), model).collect()}
     assert got[0] < 0.5 <= got[1]
+
+
+def test_a_language_of_copies_of_one_text_is_learned(spark):
+    """Both languages are made up; one has a single text, more often than texts are drawn."""
+    copied, others = made_up(31, 1, ["xu", "zy", "qo"])[0], made_up(32, 60, ["ra", "to", "ni", "se"])
+    rows = [(copied, "south")] * 900 + [(t, "north") for t in others]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=40)
+    judged = language.identify(frame(spark, [copied, others[0]]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in judged] == ["south", "north"]

@@ -75,3 +75,20 @@ def test_recall_holds_with_over_a_thousand_lists(spark, monkeypatch):
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     hits = sum(len(got[i] & set(np.argsort(-(unit @ unit[i]))[1:6].tolist())) for i in range(0, 20_000, 100))
     assert hits >= 0.9 * 1000, hits
+
+
+def test_very_long_and_very_short_parallel_vectors_are_nearest(spark):
+    x = np.random.default_rng(3).normal(size=(300, 6))
+    x[7], x[8] = x[0] * 1e200, x[0] * 1e-200
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_lists.nearest(table, table.filter("vec_id IN (0, 7)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, round(r.score, 12)) for r in got if r["rank"] <= 2] == [(0, 7, 1.0), (0, 8, 1.0), (7, 0, 1.0), (7, 8, 1.0)]
+
+
+def test_hosts_with_commas_and_ties_between_rules(spark, monkeypatch):
+    rules = [("net", "/abcd", "block"), ("a.net", "/ab", "allow"), ("a.net", "/ab", "block")]
+    pages = spark.createDataFrame([("http://net,a/abcd",), ("http://a.net/abcde",)], "url string")
+    for at_once in (100, 1):
+        monkeypatch.setattr(url_rules, "RULES_AT_ONCE", at_once)
+        got = {r.url: (r.rule, r.verdict) for r in url_rules.judge(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+        assert got == {"http://net,a/abcd": (None, "allow"), "http://a.net/abcde": ("a.net/ab", "block")}
