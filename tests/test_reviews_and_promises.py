@@ -14,7 +14,7 @@ from mercato.operators.sinks import VERSION, publish_version, read_newest_versio
 from mercato.plans import promises, reviews, summaries
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
-from tests.mini import D, D2, T1, T2, bought, standard
+from tests.mini import D, D2, T2, bought, standard
 
 
 def test_reviews_match_judging_by_hand(spark, scratch):
