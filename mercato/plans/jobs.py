@@ -78,6 +78,20 @@ def build_facts(wh: Warehouse, start, end, dates=None) -> None:
     replace_partitions(fact, wh.path("fact_order_items"), requested, SORT_KEYS["fact_order_items"])
 
 
+def touched_dates(shop: Shop, dates: list[dt.date]) -> Shop:
+    """The shop with the loads and landed rows of some business dates only."""
+    tables = ("shop_loads", "landed_orders", "landed_order_items", "landed_payments")
+    return shop.with_tables(**{t: getattr(shop, t).where(F.col("_business_date").isin(*dates)) for t in tables})
+
+
+def rebuild_dates(shop: Shop, wh: Warehouse, dates: list[dt.date]) -> None:
+    """Build Silver, the Quarantine and the fact of some dates, reading no others, however far apart they lie."""
+    if dates:
+        first, last = min(dates), max(dates)
+        build_silver(touched_dates(shop, dates), wh, first, last, dates=dates)
+        build_facts(wh, first, last, dates=dates)
+
+
 def build_dimensions(shop: Shop, wh: Warehouse, calendar_start=C.CALENDAR_START, calendar_end=C.CALENDAR_END) -> None:
     """Rebuild the product dimension from the newest catalog file, and the calendar."""
     dim = gold.dim_product_from(silver.silver_products(shop), silver.silver_product_categories(shop))

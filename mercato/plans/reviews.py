@@ -1,15 +1,16 @@
-"""Reviews judged for Silver: one valid row per review and order, every other row with its reason."""
+"""Reviews judged for Silver, one valid row per review and order and every other row with its reason, and their words."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.operators.copies import COPIES, IS_WINNER, RANK, collapse_copies, expand_copies, mark_winners, rank_key
 from mercato.operators.rules import first_failure
 from mercato.operators.sinks import publish_version
 from mercato.plans import silver
+from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.shop import Shop
 
@@ -50,3 +51,34 @@ def build_reviews(shop: Shop, wh: Warehouse) -> None:
         publish_version(judged.where("failure_reason IS NOT NULL"), wh.path("quarantined_reviews"), KEY)
     finally:
         judged.unpersist()
+
+
+def words(text: str) -> Column:
+    """The different words of a text: its longest runs of letters, lower-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"(\p{L}+)")))
+
+
+def complaint_words(model: StarModel, valid_reviews: DataFrame, words_shown: int = 10) -> DataFrame:
+    """The words that mark low scores (1 or 2) in each category, by how many more low reviews hold them than expected.
+
+    Expected is the category's share of low reviews. A review counts once in each category of its
+    order's Revenue items, and a word once in a review. Reviews without words don't count.
+    """
+    held = F.array_union(words("review_comment_title"), words("review_comment_message"))
+    told = valid_reviews.select("order_id", (F.col("review_score") <= 2).cast("long").alias("_low"), held.alias("_words")).where(F.size("_words") > 0)
+    met = told.join(model.revenue_items.select("order_id", "product_category").distinct(), "order_id")
+    totals = met.groupBy("product_category").agg(F.count(F.lit(1)).alias("_all"), F.sum("_low").alias("_all_low"))
+    counts = met.select("product_category", "_low", F.explode("_words").alias("word")).groupBy("product_category", "word")
+    counts = counts.agg(F.count(F.lit(1)).alias("reviews"), F.sum("_low").alias("low_reviews")).join(totals, "product_category")
+    # The excess times all reviews is a whole number, so that equal ones compare as equal.
+    whole = [F.col(c).cast("decimal(18,0)") for c in ("low_reviews", "_all", "reviews", "_all_low")]
+    scaled = counts.withColumn("_excess", whole[0] * whole[1] - whole[2] * whole[3]).where("_excess > 0")
+    place = F.row_number().over(Window.partitionBy("product_category").orderBy(F.desc("_excess"), "word"))
+    return scaled.withColumn("word_rank", place).where(F.col("word_rank") <= words_shown).select(
+        "product_category",
+        "word_rank",
+        "word",
+        "reviews",
+        "low_reviews",
+        (F.col("low_reviews") - F.col("reviews") * F.col("_all_low") / F.col("_all")).alias("excess"),
+    )

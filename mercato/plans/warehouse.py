@@ -41,6 +41,9 @@ SCHEMAS = {
     ),
     "silver_reviews": _REVIEW,
     "quarantined_reviews": f"{_REVIEW}, failure_reason string",
+    "build_log": (
+        "business_date date, loaded_at timestamp, catalog_at timestamp, digest string, revenue decimal(28,2), run long"
+    ),
     "backfill_progress": "chunk_start date, chunk_end date, sources string, finished_at timestamp",
 }
 

@@ -8,12 +8,15 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.contracts import SHOP_TABLE_COUNT_KEYS
 from mercato.operators.loads import current_load_rows, latest_snapshot
 from mercato.operators.sinks import date_list, publish_version, rebuild_table
-from mercato.plans import baskets, checks, gold, history, jobs, reports, reviews, silver, summaries
+from mercato.plans import baskets, catch_up as catching_up, checks, forecast, gold, history, jobs, reports, reviews, silver, summaries
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.session import fresh_dir
@@ -458,6 +461,31 @@ def reviews_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("silver_reviews").unionByName(wh.read("quarantined_reviews"), allowMissingColumns=True)
 
 
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that mark bad reviews in each category."""
+    m = _model(spark, folder)
+    judged = reviews.judged_reviews(m.shop)
+    return reviews.complaint_words(m, judged.where("failure_reason IS NULL"))
+
+
+def catch_up(spark: SparkSession, folder: str, as_of: str = "2018-08-08 00:00:00") -> DataFrame:
+    """Build all tables as of an instant (UTC), then bring them up to date; returns the dates that changed."""
+    shop, wh = read_shop(spark, folder), _warehouse(spark)
+    by_then = F.col("_loaded_at") <= F.to_timestamp(F.lit(f"{as_of}+00:00"))
+    catching_up.catch_up(shop.with_tables(shop_loads=shop.shop_loads.where(by_then), catalog_loads=shop.catalog_loads.where(by_then)), wh)
+    return catching_up.catch_up(shop, wh)
+
+
+def revenue_forecast(spark: SparkSession, folder: str, train_end: str = "2018-08-31", days: int = 28) -> DataFrame:
+    """Daily Revenue per category for the days after `train_end`, by a model that is kept, next to what was sold."""
+    last = dt.date.fromisoformat(train_end)
+    report, model = fresh_dir(spark, "daily-revenue"), fresh_dir(spark, "revenue-model")
+    _model(spark, folder).daily_revenue_by_category.write.parquet(report)
+    revenue = spark.read.parquet(report)
+    forecast.train_forecast(revenue, last, days).write.parquet(model)
+    return forecast.forecast(spark.read.parquet(model), revenue, last, days)
+
+
 def purchase_time_features(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.plans import features
 

@@ -10,10 +10,7 @@ and the product dimension, so readers always see the latest revision.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mercato.contracts import SHOP_LOADS
 from mercato.plans import jobs
@@ -21,12 +18,6 @@ from mercato.plans.warehouse import Warehouse
 from mercato.sources.shop import Shop
 
 
-def touched_dates(shop: Shop, dates: list[dt.date]) -> Shop:
-    """The shop with the loads and landed rows of some business dates only."""
-    tables = ("shop_loads", "landed_orders", "landed_order_items", "landed_payments")
-    return shop.with_tables(**{t: getattr(shop, t).where(F.col("_business_date").isin(*dates)) for t in tables})
-
-
 def refresh_batch(shop: Shop, wh: Warehouse, commits_path: str, batch: DataFrame, batch_id: int) -> None:
     """Record one batch of commits, then rebuild the dates it touched."""
     batch.select("_business_date", "_loaded_at", "row_counts").write.mode("overwrite").parquet(
@@ -35,11 +26,7 @@ def refresh_batch(shop: Shop, wh: Warehouse, commits_path: str, batch: DataFrame
     spark = batch.sparkSession
     committed = spark.read.schema(SHOP_LOADS).parquet(commits_path).select("_business_date", "_loaded_at", "row_counts")
     touched = sorted(r[0] for r in batch.select("_business_date").distinct().collect())
-    if touched:
-        # Only the touched dates are read, however far apart they lie.
-        seen = touched_dates(shop.with_tables(shop_loads=committed), touched)
-        jobs.build_silver(seen, wh, touched[0], touched[-1], dates=touched)
-        jobs.build_facts(wh, touched[0], touched[-1], dates=touched)
+    jobs.rebuild_dates(shop.with_tables(shop_loads=committed), wh, touched)
 
 
 def start_report_maintenance(shop: Shop, manifest_stream: DataFrame, wh: Warehouse, commits_path: str, checkpoint: str):

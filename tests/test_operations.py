@@ -14,7 +14,6 @@ from mercato.plans import checks, features, jobs
 from mercato.plans.model import StarModel
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.extract import LandedTables
-from mercato.streaming.revenue import touched_dates
 from tests.mini import D, D2, T1, T2, bought, standard
 
 NEXT_FRIDAY = dt.date(2018, 3, 16)
@@ -42,7 +41,7 @@ def test_reading_a_date_opens_no_other_dates_files(spark, scratch):
 
 def test_revenue_refresh_reads_touched_dates_only(spark):
     shop = standard().land(NEXT_FRIDAY, T1, LATER_ORDERS).shop(spark)
-    seen = touched_dates(shop, [D, NEXT_FRIDAY])
+    seen = jobs.touched_dates(shop, [D, NEXT_FRIDAY])
     assert {r[0] for r in seen.landed_orders.select("_business_date").collect()} == {D, NEXT_FRIDAY}
     assert {r[0] for r in seen.shop_loads.select("_business_date").collect()} == {D, NEXT_FRIDAY}
 
