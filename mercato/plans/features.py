@@ -36,19 +36,22 @@ FEATURE_COLUMNS = (
 def purchase_time_features(model: StarModel, customers: DataFrame) -> DataFrame:
     """One row per valid order with a purchase time: checkout-time features and the label."""
     key = ["business_date", "order_id"]
-    orders = model.silver_orders.where(F.col("purchased_at").isNotNull()).select(
-        *key, "customer_id", "purchased_at", "estimated_delivery_at"
-    )
-    basket = model.silver_order_items.groupBy(*key).agg(
+    orders = model.silver_orders.where(F.col("purchased_at").isNotNull())
+    labels = late_delivery(model).select(*key, F.col("is_late").alias("label"))
+    return known_at_checkout(orders, model.silver_order_items, customers, key).join(labels, key, "left")
+
+
+def known_at_checkout(orders: DataFrame, items: DataFrame, customers: DataFrame, key: list[str]) -> DataFrame:
+    """The features of orders with some key, which their items share."""
+    basket = items.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum("price").alias("_price"),
         F.sum("freight").alias("_freight"),
         F.count_distinct("seller_id").alias("_sellers"),
     )
-    labels = late_delivery(model).select(*key, F.col("is_late").alias("label"))
     states = customers.select("customer_id", normalise_state("customer_state").alias("customer_state"))
-    out = orders.join(basket, key, "left").join(states, "customer_id", "left").join(labels, key, "left")
-    return out.select(
+    orders = orders.select(*key, "customer_id", "purchased_at", "estimated_delivery_at")
+    return orders.join(basket, key, "left").join(states, "customer_id", "left").select(
         *key,
         F.hour("purchased_at").cast("int").alias("purchase_hour"),
         (F.weekday("purchased_at") + 1).cast("int").alias("purchase_dow"),
@@ -58,7 +61,6 @@ def purchase_time_features(model: StarModel, customers: DataFrame) -> DataFrame:
         F.coalesce("_freight", F.lit(0)).cast("decimal(28,2)").alias("freight_total"),
         F.coalesce("_sellers", F.lit(0)).cast("long").alias("sellers"),
         "customer_state",
-        "label",
     )
 
 
