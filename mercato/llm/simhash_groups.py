@@ -162,7 +162,9 @@ def links(prints: DataFrame) -> DataFrame:
     """Links a, b between distinct fingerprints (column fingerprint) that join all near ones."""
     keyed = prints.select("fingerprint", F.explode(_chain_keys(F.col("fingerprint"))).alias("key"))
     # Counts are summed up before they move, and a key that very many share is split by the join.
-    counted = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
+    # Shared keys are many more than fingerprints, too many to broadcast.
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    counted = keyed.join(shared.hint("merge"), "key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("long")
     met = (
@@ -175,13 +177,16 @@ def links(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4) -> DataFrame:
-    """key, fingerprint (signed long) and component_id, the smallest key that near links reach."""
+    """key, fingerprint (signed long) and component_id, the smallest key that near links reach.
+
+    All joined tables grow with the documents, so they are merged and never broadcast.
+    """
     prints = saved(fingerprints(docs, key, text, words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
     found = connected_components(links(distinct))
-    groups = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    groups = distinct.join(found.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    named = groups.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component_id")

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from mercato.llm import bloom_lm, bpe, fingerprints, language, mixing, simhash_groups, toxicity
+from mercato.llm import bloom_lm, bpe, components, fingerprints, language, mixing, simhash_groups, toxicity
 from mercato.llm.components import connected_components
 
 ODD = [None, "", " \n\t", "a", "aaaa aaaa", "It's <|endoftext|> ÇA 12345", "x" * 5000, "word " * 3000, "漢字 😀", "a", "a"]
@@ -162,3 +162,17 @@ def test_rates_reach_the_target_shares(spark):
     assert totals[0] == pytest.approx(totals[1], rel=0.01) and rated.agg(F.min("rate")).first()[0] >= 0
     mixed = mixing.mixed(docs, rated, "doc_id")
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() >= 80
+
+
+def test_near_duplicate_groups_broadcast_no_table(spark, monkeypatch, capsys):
+    """Tables that grow with the documents would fill the driver's memory."""
+    write = components.saved
+
+    def explained(df, name):
+        df.explain()
+        return write(df, name)
+
+    monkeypatch.setattr(components, "saved", explained)
+    simhash_groups.near_duplicate_groups(frame(spark, made_up(60, 30, ["ra", "to", "ni"]) * 2)).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
