@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 
 import pytest
 
 from mercato import contracts as C
 from mercato.sources import catalog
 from mercato.sources.csv_ingest import SourceConstraintError, SourceSchemaError, check_headers, ingest_sources
-from mercato.sources.workbook import WorkbookError, decode_workbooks, read_workbooks, require_sheets, sheet_rows
+from mercato.sources.workbook import WorkbookError, decode_workbook, decode_workbooks, read_workbooks, require_sheets, sheet_rows
 from tests.xlsx_files import write_xlsx
 
 CUSTOMER_HEADER = '"customer_id","customer_unique_id","customer_zip_code_prefix","customer_city","customer_state"'
@@ -164,3 +165,18 @@ def test_constraint_violation_fails_before_any_write(spark, scratch):
     with pytest.raises(SourceConstraintError, match="customer_id unique"):
         ingest_sources(spark, folder, target)
     assert not os.path.exists(target)
+
+
+def test_long_sheets_are_decoded_row_by_row(tmp_path):
+    path = str(tmp_path / "long.xlsx")
+    write_xlsx(path, {"products": [[i, i + 1, i + 2] for i in range(30_000)]})
+    with open(path, "rb") as f:
+        content = f.read()
+    tracemalloc.start()
+    try:
+        rows = sum(1 for _ in decode_workbook(path, content))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 30_000
+    assert peak < 5_000_000
