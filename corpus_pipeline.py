@@ -41,7 +41,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = placed.select(own.alias("own"), "doc", "doc.text")
     groups = simhash_groups.near_duplicate_groups(rows, "own")
     first = groups.filter("own.place = component_id.place").select("own.place")
-    return rows.select("own.place", "doc").join(first, "place", "left_semi").select("doc.*")
+    return rows.select("own.place", "doc").join(first.hint("merge"), "place", "left_semi").select("doc.*")
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

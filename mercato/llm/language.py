@@ -85,17 +85,24 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", texts_per_
     for name, n in sizes.items():
         chance = F.when(F.col("label") == name, texts_per_language / n).otherwise(chance)
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), 1_000_000) / 1e6
-    sample = [(r["label"], _counts(r["text"])) for r in rows.filter(drawn < chance).distinct().toLocalIterator()]
-    sample = [(name, x) for name, x in sample if x.any()]
+    # A text has few of all n-grams: their places and counts are kept, and one language at a time is made whole.
+    sample: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    holders = np.zeros(1 << BITS, np.int64)
+    for r in rows.filter(drawn < chance).distinct().toLocalIterator():
+        counts = _counts(r["text"])
+        places = np.flatnonzero(counts)
+        if len(places):
+            sample.setdefault(r["label"], []).append((places, counts[places]))
+            holders[places] += 1
     if not sample:
         return Centroids(np.zeros((0, 1)), [], np.zeros(0), np.zeros(1))
-    matrix = np.stack([x for _, x in sample])
-    weights = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(0))).astype(np.float32) + 0.1
-    matrix = _unit(matrix * weights)
-    names = np.array([name for name, _ in sample])
+    weights = np.log((1 + sum(map(len, sample.values()))) / (1 + holders)).astype(np.float32) + 0.1
     vectors, languages, least = [], [], []
-    for name in sorted(set(names)):
-        own = matrix[names == name]
+    for name, texts in sorted(sample.items()):
+        own = np.zeros((len(texts), 1 << BITS), np.float32)
+        for row, (places, counts) in zip(own, texts, strict=True):
+            row[places] = counts
+        own = _unit(own * weights)
         centres, nearest = _clustered(own, clusters)
         reach = _reach((own * centres[nearest]).sum(1), own)
         vectors.append(centres)
