@@ -47,7 +47,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Classifier:
     docs = read_table(spark, folder, "documents").filter(fold("doc_id", 5) != 0).select("doc_id", "text")
     labels = read_table(spark, folder, "labels").filter(fold("doc_id", 5) != 0)
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return toxicity.fit(docs.join(labels.filter("toxic = 1"), "doc_id", "left_semi"), docs, prior)
+    return toxicity.fit(toxicity.marked_texts(docs, labels.filter("toxic = 1")), docs, prior)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,18 @@ def fit(
     return learned(drawn(toxic, toxic_texts), drawn(unlabelled, unlabelled_texts), prior, evidence)
 
 
+def marked_texts(docs: DataFrame, marks: DataFrame, key: str = "doc_id", text: str = "text", most: int = 3000) -> DataFrame:
+    """Rows of docs whose key is in marks, one for each different text; of more than most, about as many.
+
+    Digests of the texts are looked up first, so that only the drawn rows' texts are ever moved.
+    """
+    digests = docs.filter(F.col(text).isNotNull()).select(key, F.xxhash64(text, F.lit("sample")).alias("digest"))
+    different = digests.join(marks.select(key), key, "left_semi").groupBy("digest").agg(F.min(key).alias(key))
+    part = F.pmod("digest", F.lit(1_000_000)) / 1e6
+    drawn = different.filter(part < most / max(1, different.count())).select(key)
+    return docs.join(F.broadcast(drawn), key, "left_semi")
+
+
 def learned(positive: list[str], other: list[str], prior: float, evidence: float) -> Classifier:
     """The classifier of some toxic and some unlabelled texts."""
     if not positive or not other:

@@ -176,3 +176,9 @@ def test_near_duplicate_groups_broadcast_no_table(spark, monkeypatch, capsys):
     simhash_groups.near_duplicate_groups(frame(spark, made_up(60, 30, ["ra", "to", "ni"]) * 2)).explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_marked_texts_are_drawn_once_and_only_if_marked(spark):
+    docs = frame(spark, ["a b", "a b", "c", None, "d", "c"])
+    marks = spark.createDataFrame([(0,), (1,), (2,), (3,), (7,)], "doc_id long")
+    assert sorted(r.doc_id for r in toxicity.marked_texts(docs, marks).collect()) == [0, 2]
