@@ -91,13 +91,21 @@ def vector_stages() -> list:
     ]
 
 
+def kept_for_fitting(rows: DataFrame) -> DataFrame:
+    """The rows, persisted in at most one partition for each core.
+
+    Trees read their rows some hundred times, and every task of every time reports to the driver.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def train_late_delivery(features: DataFrame, train_end, seed: int = 7) -> PipelineModel:
     """Fit a gradient-boosted trees classifier on labelled orders up to `train_end`."""
     train = numeric(features).where((F.col("business_date") <= F.lit(train_end).cast("date")) & F.col("label").isNotNull())
     trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=40, maxDepth=4, seed=seed)
     pipeline = Pipeline(stages=[*vector_stages(), trees])
     # Fitting reads its rows many times; without this, each time would start from the landed text.
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = kept_for_fitting(train)
     try:
         return pipeline.fit(train)
     finally:

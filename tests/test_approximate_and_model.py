@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from mercato import queries as q
-from mercato.plans import reports
+from mercato.plans import features, reports
 from mercato.plans.model import StarModel
 from mercato.sources.shop import read_shop
 
@@ -71,3 +71,12 @@ def test_late_delivery_model_held_out_auc(spark, data_dir):
     assert scored.where("business_date <= DATE'2018-03-31'").count() == 0
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="y", metricName="areaUnderROC")
     assert evaluator.evaluate(scored.withColumn("y", F.col("label").cast("double"))) >= 0.70
+
+
+def test_rows_for_fitting_lie_in_no_more_partitions_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = features.kept_for_fitting(spark.range(0, 1000, 1, 5 * cores))
+    try:
+        assert rows.rdd.getNumPartitions() == cores and rows.count() == 1000
+    finally:
+        rows.unpersist()
