@@ -8,14 +8,13 @@ that missed the shop's own estimate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.plans.features import numeric, purchase_time_features, vector_stages
+from mercato.plans.features import kept_for_fitting, numeric, purchase_time_features, vector_stages
 from mercato.plans.model import StarModel
 from mercato.plans.reports import days_late
 
@@ -41,7 +40,7 @@ def train_promise(orders: DataFrame, train_end, calibrating: float = 0.25, seed:
     """
     taken = F.datediff("delivered_date", "purchase_date").cast("double")
     known = numeric(orders.withColumn("label", F.col("is_late"))).withColumn("_days", taken)
-    known = known.where((F.col("business_date") <= F.lit(train_end).cast("date")) & (F.col("_days") >= 0)).persist(StorageLevel.MEMORY_AND_DISK)
+    known = kept_for_fitting(known.where((F.col("business_date") <= F.lit(train_end).cast("date")) & (F.col("_days") >= 0)))
     try:
         last_day = F.percentile_approx(F.unix_date("business_date"), 1 - calibrating, 1000)
         row = known.agg(last_day.alias("cut"), F.avg(F.col("is_late").cast("double")).alias("late")).first()
