@@ -9,6 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from mercato.operators import copies
 from mercato.plans import oracle_sql, silver
 from mercato.plans.model import StarModel
 from tests.random_shop import random_shop
@@ -62,8 +63,9 @@ def test_random_loads_match_duckdb(spark, seed):
     assert m.silver_order_items.count() > 0 and m.quarantine.count() > 0
 
 
-def test_checked_numbering_over_partitions_matches_duckdb(spark):
+def test_checked_numbering_over_partitions_matches_duckdb(spark, monkeypatch):
     # Forces the partition-spread numbering that very wide keys use.
+    monkeypatch.setattr(copies, "KEY_ROWS", 1)
     shop = random_shop(2).shop(spark)
     for name, df in {
         "ORDERS_CHECKED": silver.orders_checked(shop),
@@ -71,3 +73,11 @@ def test_checked_numbering_over_partitions_matches_duckdb(spark):
         "PAYMENTS_CHECKED": silver.payments_checked(shop),
     }.items():
         assert _rows(df.collect()) == _rows(_duck(shop, getattr(oracle_sql, name))), name
+
+
+def test_checked_items_are_shuffled_for_their_order_and_their_product_only(spark):
+    """Numbers and parents need the rows of an order in one place, once."""
+    checked = silver.order_items_checked(random_shop(2).shop(spark))
+    assert checked.collect()
+    ran = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert 0 < ran.count("Exchange hashpartitioning") <= 8
