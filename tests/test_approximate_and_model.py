@@ -80,3 +80,12 @@ def test_rows_for_fitting_lie_in_no_more_partitions_than_cores(spark):
         assert rows.rdd.getNumPartitions() == cores and rows.count() == 1000
     finally:
         rows.unpersist()
+
+
+def test_rows_for_fitting_lie_in_no_more_partitions_than_there_are_cores(spark):
+    """Each task of each pass over them reports to the driver."""
+    kept = features.kept_for_fitting(spark.range(0, 1000, 1, 200))
+    try:
+        assert kept.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and kept.count() == 1000
+    finally:
+        kept.unpersist()
