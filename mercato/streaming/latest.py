@@ -28,12 +28,14 @@ def release_batch(arrived: DataFrame, batch_id: int) -> DataFrame:
     arrived: rows so far with their `_batch`, at least those of the dates that the batch holds;
     `_commit` marks manifest rows. A batch releases its own rows of committed loads, and earlier
     rows of loads first committed now.
+
+    There is one commit for each load, however many rows it has, so commits are broadcast and landed rows stay where they are.
     """
     commits = arrived.where("_commit").groupBy(*LOAD).agg(F.min("_batch").alias("_first"))
     new = commits.where(F.col("_first") == batch_id).drop("_first")
     rows = arrived.where("NOT _commit")
-    own = rows.where(F.col("_batch") == batch_id).join(commits, LOAD, "left_semi")
-    earlier = rows.where(F.col("_batch") < batch_id).join(new, LOAD, "left_semi")
+    own = rows.where(F.col("_batch") == batch_id).join(F.broadcast(commits), LOAD, "left_semi")
+    earlier = rows.where(F.col("_batch") < batch_id).join(F.broadcast(new), LOAD, "left_semi")
     return own.unionByName(earlier).drop("_commit", "_batch", "_month")
 
 

@@ -140,3 +140,18 @@ def test_missing_loads_alert_once_also_after_a_restart(spark, scratch):
         seen.append(sorted(r.business_date for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()))
     assert seen == [[], [days[1]], [days[1]], [days[1]], [days[1], days[4]]]
     assert {r.due_at for r in alerts.read_alerts(spark, f"{scratch}/alerts").collect()} == {due[1], due[4]}
+
+
+def test_landed_rows_stay_where_they_are_when_loads_are_committed(spark):
+    """Commits are broadcast whatever the size of the table that they are read from."""
+    schema = "_business_date date, _loaded_at timestamp, order_id string, _commit boolean, _batch long, _month string"
+    day, at = dt.date(2018, 3, 9), dt.datetime(2018, 3, 10)
+    rows = [(day, at, "a", False, 0, "2018-03"), (day, at, None, True, 1, "2018-03"), (day, at, "b", False, 1, "2018-03")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        released = latest.release_batch(spark.createDataFrame(rows, schema), 1)
+        assert sorted(r.order_id for r in released.collect()) == ["a", "b"]
+        assert "SortMergeJoin" not in released._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
