@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.loads import current_load_rows, current_loads, newest_catalog_instant
-from mercato.operators.sinks import append_rows
+from mercato.operators.sinks import append_rows, on_dates
 from mercato.plans import jobs, silver
 from mercato.plans.warehouse import PARTITIONED, Warehouse
 from mercato.sources.shop import Shop
@@ -40,12 +40,13 @@ def catch_up(shop: Shop, wh: Warehouse, start=None, end=None) -> DataFrame:
     same = F.col("loaded_at").eqNullSafe(F.col("_loaded_at")) & F.col("catalog_at").eqNullSafe(F.col("_catalog_at"))
     outdated = now.join(old, "business_date", "left").where(~same)
 
-    dates = _dates_to_build(shop, outdated) if newest else []
-    jobs.rebuild_dates(shop, wh, dates)
+    reloaded, relisted = _dates_to_build(shop, outdated) if newest else ([], [])
+    dates = sorted([*reloaded, *relisted])
+    jobs.rebuild_dates(shop, wh, dates, reloaded)
     if newest and before.where(F.col("catalog_at") == catalog).isEmpty():
         jobs.build_dimensions(shop, wh)
 
-    built = F.col("business_date").isin(*dates)
+    built = on_dates("business_date", dates)
     rows = outdated.join(_digests(wh, dates), "business_date", "left").select(
         "business_date",
         "loaded_at",
@@ -78,16 +79,16 @@ def _noted(wh: Warehouse, before_run: int | None = None) -> DataFrame:
     return log.groupBy("business_date").agg(F.max_by(F.struct(*NOTED), "run").alias("_last")).select("business_date", "_last.*")
 
 
-def _dates_to_build(shop: Shop, outdated: DataFrame) -> list[dt.date]:
-    """Dates with another load, never built, or with items of products that came to the catalog or left it.
+def _dates_to_build(shop: Shop, outdated: DataFrame) -> tuple[list[dt.date], list[dt.date]]:
+    """Dates with another load or never built, and others with items of products that came to the catalog or left it.
 
     Only dates reach Spark's driver, so their number is bounded by the calendar.
     """
-    reloaded = ~F.col("loaded_at").eqNullSafe(F.col("_loaded_at")) | F.col("_catalog_at").isNull()
-    dates, by_file = [], defaultdict(list)
-    for r in outdated.select("business_date", reloaded.alias("reloaded"), F.unix_micros("_catalog_at").alias("file")).collect():
+    has_new_load = ~F.col("loaded_at").eqNullSafe(F.col("_loaded_at")) | F.col("_catalog_at").isNull()
+    reloaded, relisted, by_file = [], [], defaultdict(list)
+    for r in outdated.select("business_date", has_new_load.alias("reloaded"), F.unix_micros("_catalog_at").alias("file")).collect():
         if r.reloaded:
-            dates.append(r.business_date)
+            reloaded.append(r.business_date)
         else:
             by_file[r.file].append(r.business_date)
     for file, unsure in by_file.items():
@@ -96,15 +97,15 @@ def _dates_to_build(shop: Shop, outdated: DataFrame) -> list[dt.date]:
         moved = listed.groupBy("product_id").count().where("count = 1")
         seen = jobs.touched_dates(shop, unsure)
         items = current_load_rows(seen.landed_order_items, seen.shop_loads).join(moved, "product_id", "left_semi")
-        dates += [r[0] for r in items.select("_business_date").distinct().collect()]
-    return sorted(dates)
+        relisted += [r[0] for r in items.select("_business_date").distinct().collect()]
+    return reloaded, relisted
 
 
 def _digests(wh: Warehouse, dates: list[dt.date]) -> DataFrame:
     """A digest of each date's rows in all tables, whatever their order, and the date's Revenue."""
     digests = None
     for table in PARTITIONED:
-        rows = wh.read(table).where(F.col("business_date").isin(*dates))
+        rows = wh.read(table).where(on_dates("business_date", dates))
         value = F.conv(F.substring(F.md5(F.to_json(F.struct(*rows.columns))), 1, 15), 16, 10).cast("decimal(38,0)")
         sold = F.when(F.col("counts_as_revenue"), F.col("price")) if table == "fact_order_items" else F.lit(None)
         part = rows.groupBy("business_date").agg(

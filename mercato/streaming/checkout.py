@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.operators.sinks import read_table
+from mercato.operators.sinks import on_dates, read_table
 from mercato.plans import silver
 from mercato.plans.features import known_at_checkout, numeric
 from mercato.sources.shop import TABLE_SCHEMAS, Shop
@@ -59,7 +59,7 @@ class CheckoutScores:
         """Landed rows of some dates; only the files of their months are read."""
         rows = read_table(self.spark, f"{self.path}/{table}", self._schema(TABLE_SCHEMAS[table]))
         months = sorted({f"{d:%Y-%m}" for d in dates})
-        return rows.where(F.col("_month").isin(*months) & F.col("_business_date").isin(*dates)).drop("_month")
+        return rows.where(F.col("_month").isin(*months) & on_dates("_business_date", dates)).drop("_month")
 
     def score(self, commits: DataFrame, batch_id: int) -> None:
         """Score the orders that the committed loads hold and no earlier batch has scored."""
@@ -68,7 +68,7 @@ class CheckoutScores:
         landed = {t: self._landed(t, dates) for t in ("landed_orders", "landed_order_items")}
         shop = self.shop.with_tables(shop_loads=loads, **landed)
         winners = silver.order_winners(shop, every_load=True)
-        scored = self._scores().where((F.col("_batch") < batch_id) & F.col("business_date").isin(*dates))
+        scored = self._scores().where((F.col("_batch") < batch_id) & on_dates("business_date", dates))
         valid = silver.valid_only(winners).join(scored, KEY, "left_anti")
         first = valid.groupBy(*KEY).agg(F.min("loaded_at").alias("loaded_at"))
         key = [*KEY, "loaded_at"]

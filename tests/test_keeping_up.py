@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato import contracts as C
+from mercato.operators.sinks import replace_partitions
 from mercato.plans import features, forecast, jobs, reviews
 from mercato.plans.catch_up import catch_up
 from mercato.plans.model import StarModel
@@ -68,6 +69,25 @@ def test_catching_up_rebuilds_only_what_changed(spark, scratch):
     assert {r.business_date for r in first.collect()} == {D, D2, LATER}  # an earlier result stays as it was
 
 
+def test_a_new_catalog_leaves_orders_and_payments_unwritten(spark, scratch):
+    wh, mini = Warehouse(spark, scratch), standard()
+    catch_up(mini.shop(spark), wh)
+    before = _files(wh)
+    _without_product(mini, "mug", T2)
+    assert catch_up(mini.shop(spark), wh).count() == 2
+    assert {Path(f).parent.parent.name for f in _files(wh) ^ before} == {"silver_order_items", "quarantine", "fact_order_items"}
+
+
+def test_replaced_dates_are_cleared_once(spark, scratch):
+    rows = spark.createDataFrame([(D, 1), (D2, 2)], "business_date date, n int")
+    assert replace_partitions(rows, scratch, [D, D2]) == []
+    assert replace_partitions(rows.where("n = 1"), scratch, [D, D2]) == [D2]
+    cleared = set(Path(scratch).glob(f"business_date={D2}/*.parquet"))
+    assert replace_partitions(rows.where("n = 1"), scratch, [D2]) == [D2]
+    assert set(Path(scratch).glob(f"business_date={D2}/*.parquet")) == cleared
+    assert [r.n for r in spark.read.parquet(scratch).collect()] == [1]
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_caught_up_tables_equal_a_build_at_once(spark, scratch, seed):
     mini = random_shop(seed)
